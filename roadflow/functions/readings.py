@@ -27,18 +27,39 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _ASCII_SPACE_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
-def decoded_fields(value: Column) -> dict[str, Column]:
-    """Column expressions for ``monitor_id``, ``speed`` and ``reason`` of a raw value.
+# The canonical encoding, decoded without a JSON parser: ids of ASCII digits and speeds of
+# at most nine digits (so they always fit an int). Everything else takes the JSON path.
+_CANONICAL = r'^\{"monitor_id":"[0-9]{1,64}","speed":"[0-9]{1,9}"\}$'
+
+
+def is_canonical(value: Column) -> Column:
+    return value.rlike(_CANONICAL)
+
+
+def canonical_monitor_id(value: Column) -> Column:
+    return F.substring_index(F.substring(value, 16, 1 << 30), '"', 1)
+
+
+def canonical_speed(value: Column) -> Column:
+    return F.substring_index(F.substring_index(value, '"speed":"', -1), '"', 1).cast("int")
+
 
-    ``reason`` is null exactly for valid readings; ``monitor_id`` and ``speed`` are only
-    meaningful then.
+def parse(value: Column) -> Column:
+    """The value as VARIANT (null when it is not JSON)."""
+    return F.try_parse_json(value)
+
+
+def variant_fields(value: Column, v: Column) -> dict[str, Column]:
+    """``monitor_id``, ``speed`` and ``reason_code`` from a raw value and its parsed VARIANT.
+
+    ``reason_code`` is 0 for a valid reading and ``1 + REASONS.index(reason)`` otherwise;
+    ``monitor_id`` and ``speed`` are only meaningful for valid readings. The code is an
+    integer so it can ride through hash aggregates as a fixed-width value.
     """
-    v = F.try_parse_json(value)
-    object_shaped = value.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    id_var = F.try_variant_get(v, "$.monitor_id", "variant")
-    speed_var = F.try_variant_get(v, "$.speed", "variant")
-    id_type = F.schema_of_variant(id_var)
-    speed_type = F.schema_of_variant(speed_var)
+    stripped = F.trim(value, F.lit(" \t\r\n"))
+    object_shaped = stripped.startswith("{") & stripped.endswith("}")
+    id_type = F.schema_of_variant(F.try_variant_get(v, "$.monitor_id", "variant"))
+    speed_type = F.schema_of_variant(F.try_variant_get(v, "$.speed", "variant"))
 
     speed_text = F.try_variant_get(v, "$.speed", "string")
     trimmed = F.regexp_replace(speed_text, _ASCII_SPACE_EDGES, "")
@@ -48,17 +69,29 @@ def decoded_fields(value: Column) -> dict[str, Column]:
     speed = (F.when(speed_type == "STRING", string_speed)
              .when(speed_type.isin(*_INTEGER_TYPES), int_speed))
 
-    reason = (F.when(value.isNull() | v.isNull() | ~object_shaped, F.lit("malformed"))
-              .when(id_type.isNull() | (id_type != "STRING"), F.lit("missing_id"))
-              .when(speed_type.isNull() | (speed_type == "VOID"), F.lit("missing_speed"))
-              .when(speed.isNull(), F.lit("bad_speed")))
+    code = (F.when(value.isNull() | v.isNull() | ~object_shaped, F.lit(1))
+            .when(id_type.isNull() | (id_type != "STRING"), F.lit(2))
+            .when(speed_type.isNull() | (speed_type == "VOID"), F.lit(3))
+            .when(speed.isNull(), F.lit(4))
+            .otherwise(F.lit(0)))
     return {
         "monitor_id": F.try_variant_get(v, "$.monitor_id", "string"),
         "speed": speed,
-        "reason": reason,
+        "reason_code": code,
     }
 
 
+def decoded_fields(value: Column) -> dict[str, Column]:
+    """Single-expression form of the decoding (used where a value is decoded once)."""
+    return variant_fields(value, parse(value))
+
+
+def reason_name(code) -> Column:
+    """The reason text of a reason code (null for 0, a valid reading)."""
+    c = F.col(code) if isinstance(code, str) else code
+    return F.when(c > 0, F.element_at(F.array(*[F.lit(r) for r in REASONS]), c))
+
+
 def encode_reading(monitor_id, speed) -> Column:
     """Canonical feed text: ``{"monitor_id":"<id>","speed":"<speed, 3+ digits>"}``.
 

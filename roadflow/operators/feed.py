@@ -20,10 +20,31 @@ from roadflow.operators.common import with_total
 RECORD_KEY = ["msg_partition", "msg_offset"]
 
 
+def decode(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` plus ``monitor_id``, ``speed`` and ``reason_code`` decoded from ``value``.
+
+    Canonical values are cut apart with string functions; only the others are parsed as
+    JSON, once each, in a projection of their own whose VARIANT result the next
+    projection reads several times.
+    """
+    canon = R.is_canonical(F.col("value"))
+    flagged = df.select(*keep, "value", canon.alias("_canon"))
+    parsed = flagged.select(*keep, "value", "_canon",
+                            F.when(~F.col("_canon"), R.parse(F.col("value"))).alias("_v"))
+    slow = R.variant_fields(F.col("value"), F.col("_v"))
+    fast_id, fast_speed = R.canonical_monitor_id(F.col("value")), R.canonical_speed(F.col("value"))
+    c = F.col("_canon")
+    return parsed.select(
+        *keep,
+        F.when(c, fast_id).otherwise(slow["monitor_id"]).alias("monitor_id"),
+        F.when(c, fast_speed).otherwise(slow["speed"]).alias("speed"),
+        F.when(c, F.lit(0)).otherwise(slow["reason_code"]).alias("reason_code"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``monitor_id``, ``speed`` and ``reason`` (null for valid readings)."""
-    fields = R.decoded_fields(F.col("value"))
-    return messages.select("*", *[c.alias(n) for n, c in fields.items()])
+    """Add ``monitor_id``, ``speed``, ``reason_code`` and ``reason`` (null for valid readings)."""
+    keep = [c for c in messages.columns]
+    return decode(messages, keep).withColumn("reason", R.reason_name("reason_code"))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -31,20 +52,30 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
+def decoded_records(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct records with their decoded reading and reason code.
+
+    Copies of a record are identical, so grouping on the record's columns de-duplicates
+    it in a hash aggregate (combined map-side) that carries the code as a fixed-width
+    maximum. Filters on the code sit above that aggregate, so they never pull the
+    decoding below it or repeat it.
+    """
+    keys = [*RECORD_KEY, "arrival_ts", *extra]
+    decoded = decode(messages, keys)
+    return (decoded.groupBy(*keys, "monitor_id", "speed")
+            .agg(F.max("reason_code").alias("reason_code")))
+
+
 def valid_readings(messages: DataFrame) -> DataFrame:
     """Valid readings, one per distinct record: partition, offset, monitor_id, speed, ts."""
-    decoded = decode_messages(messages)
-    return distinct_records(
-        decoded.where(F.col("reason").isNull())
-        .select("msg_partition", "msg_offset", "monitor_id", "speed", F.col("arrival_ts").alias("ts")))
+    return (decoded_records(messages).where(F.col("reason_code") == 0)
+            .select("msg_partition", "msg_offset", "monitor_id", "speed", F.col("arrival_ts").alias("ts")))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Invalid records, one per distinct record, with the raw value and the reason."""
-    decoded = decode_messages(messages)
-    return distinct_records(
-        decoded.where(F.col("reason").isNotNull())
-        .select("msg_partition", "msg_offset", "value", "reason"))
+    return (decoded_records(messages, ("value",)).where(F.col("reason_code") > 0)
+            .select("msg_partition", "msg_offset", "value", R.reason_name("reason_code").alias("reason")))
 
 
 def aggregate_speeds(readings: DataFrame, width_seconds: int = T.MINUTE) -> DataFrame:
@@ -127,12 +158,11 @@ def retry_candidates(messages: DataFrame) -> DataFrame:
 
 def ingest_quality_daily(messages: DataFrame) -> DataFrame:
     """Per UTC day of arrival: records, valid ones and rejections by reason."""
-    decoded = decode_messages(messages).select(*RECORD_KEY, "arrival_ts", "reason")
-    records = distinct_records(decoded)
-    counts = [F.count(F.when(F.col("reason") == r, True)).alias(r) for r in R.REASONS]
+    records = decoded_records(messages)
+    counts = [F.count(F.when(F.col("reason_code") == i + 1, True)).alias(r) for i, r in enumerate(R.REASONS)]
     return (records.groupBy(T.utc_date("arrival_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(F.col("reason").isNull(), True)).alias("valid"), *counts))
+                 F.count(F.when(F.col("reason_code") == 0, True)).alias("valid"), *counts))
 
 
 def irregular_monitor_ids(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.operators import feed as FD
 from roadflow.operators import history as H
 from roadflow.operators import legacy as LG
-from roadflow.session import use_utc
+from roadflow.session import checkpoint_root, use_utc
 from roadflow.sources import tables as TB
 
 
@@ -31,7 +31,22 @@ def legacy_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.legacy_import(TB.bucket_log(spark, data_dir))
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Jobs that read an intermediate in several branches (self-joins, window plus
+    aggregate) then scan the checkpoint instead of recomputing it per branch, and a
+    lost executor costs a re-read, not a recomputation from the raw feed.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged minute history: legacy import and feed buckets, the feed winning."""
+    """The merged minute history: legacy import and feed buckets, the feed winning.
+
+    Materialised once per job, since most jobs read it in more than one branch.
+    """
     prepare(spark)
-    return H.merge_buckets(legacy_buckets(spark, data_dir), feed_buckets(spark, data_dir))
+    merged = H.merge_buckets(legacy_buckets(spark, data_dir), feed_buckets(spark, data_dir))
+    return materialize(spark, merged)

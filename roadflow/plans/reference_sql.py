@@ -210,7 +210,7 @@ prior AS (
 ),
 late AS (
   SELECT msg_partition,
-         greatest(coalesce(epoch(before) - epoch(arrival_ts), 0), 0) AS lateness FROM prior
+         greatest(coalesce((epoch_us(before) - epoch_us(arrival_ts)) / 1e6, 0), 0) AS lateness FROM prior
 )
 SELECT msg_partition, count(*) AS records, count(*) FILTER (WHERE lateness > 120) AS late_records,
        max(lateness)::DOUBLE AS max_lateness_seconds

@@ -81,8 +81,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives as many files and splits, and is left alone; a small table
+    stored as one unsplittable row group would otherwise run all per-row work (such as
+    JSON decoding) in a single task.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "traffic_messages")
+    """The feed table, spread over the cores when it is stored as too few splits."""
+    return spread(read_table(spark, data_dir, "traffic_messages"))
 
 
 def bucket_log(spark: SparkSession, data_dir: str) -> DataFrame:
