@@ -43,6 +43,14 @@ METRICS_SCHEMA = StructType([
     StructField("note", StringType()),
 ])
 
+STAGED_SCHEMA = StructType([
+    StructField("bucket_start", TimestampType()),
+    StructField("features", ArrayType(DoubleType())),
+    StructField("label", IntegerType()),
+    StructField("is_train", BooleanType()),
+    StructField("target_id", StringType()),
+])
+
 REGISTRY_SCHEMA = StructType([
     StructField("target_id", StringType()),
     StructField("version", TimestampType()),
@@ -101,7 +109,8 @@ def train_targets(spark: SparkSession, examples: DataFrame, lists: DataFrame, ro
     staged_path = os.path.join(root, "staged_examples", version.strftime("%Y%m%d%H%M%S"))
     (examples.select("target_id", "bucket_start", "features", "label", F.col(split_col).alias("is_train"))
      .write.mode("overwrite").partitionBy("target_id").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
+    # an explicit schema keeps ids such as "0005" as text when read back from partition folders
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
 
     counts = {r["target_id"]: (int(r["n_train"]), int(r["n_test"])) for r in
               staged.groupBy("target_id").agg(
