@@ -169,6 +169,12 @@ def lookback_bounds(as_of, hours: int = 1, lags: int = LAGS):
     return end - dt.timedelta(minutes=60 * hours - lags), end
 
 
+def select_targets(lists: DataFrame, targets: DataFrame) -> DataFrame:
+    """Restrict neighbour lists to the targets named in a one-column frame (semi-join)."""
+    ids = targets.select(F.col(targets.columns[0]).alias("target_id")).distinct()
+    return lists.join(ids, "target_id", "left_semi")
+
+
 def ordered_lists(links: DataFrame) -> DataFrame:
     """Each target's neighbour ids as an array ordered by position (repeats kept)."""
     return (links.groupBy("target_id")

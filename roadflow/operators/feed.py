@@ -72,6 +72,25 @@ def valid_readings(messages: DataFrame) -> DataFrame:
             .select("msg_partition", "msg_offset", "monitor_id", "speed", F.col("arrival_ts").alias("ts")))
 
 
+def parse_readings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Valid readings; ``on_error="fail"`` makes any invalid record fail the job instead.
+
+    With ``"reject"`` invalid records are left out (see :func:`rejected_messages` for the
+    quarantine); with ``"fail"`` the first invalid record raises with its reason.
+    """
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    records = decoded_records(messages)
+    if on_error == "fail":
+        records = records.withColumn(
+            "reason_code",
+            F.when(F.col("reason_code") > 0,
+                   F.raise_error(F.concat(F.lit("invalid feed record: "), R.reason_name("reason_code"))))
+            .otherwise(F.col("reason_code")))
+    return (records.where(F.col("reason_code") == 0)
+            .select("msg_partition", "msg_offset", "monitor_id", "speed", F.col("arrival_ts").alias("ts")))
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Invalid records, one per distinct record, with the raw value and the reason."""
     return (decoded_records(messages, ("value",)).where(F.col("reason_code") > 0)

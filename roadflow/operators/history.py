@@ -48,6 +48,11 @@ def merge_tagged(tagged: DataFrame) -> DataFrame:
         F.when(feed_wins, F.col("_fc")).otherwise(F.col("_lc")).cast("long").alias("vehicle_count"))
 
 
+def non_empty(buckets: DataFrame) -> DataFrame:
+    """Buckets with at least one vehicle (always true for feed buckets; guards imports)."""
+    return buckets.where(F.col("vehicle_count") > 0)
+
+
 def scan(history: DataFrame, start=None, end=None, monitors: DataFrame | None = None) -> DataFrame:
     """History rows with ``start <= bucket_start < end`` for the given monitors (exact ids).
 

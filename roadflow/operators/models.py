@@ -29,6 +29,13 @@ def latest_models(registry: DataFrame) -> DataFrame:
             .select("target_id", "version", *[F.col(f"_m.{c}").alias(c) for c in others]))
 
 
+def load_model(registry: DataFrame, target_id: str):
+    """The saved ``pyspark.ml`` model of a target's current version (None without one)."""
+    from pyspark.ml.classification import LogisticRegressionModel
+    row = latest_models(registry.where(F.col("target_id") == target_id)).select("path").first()
+    return None if row is None else LogisticRegressionModel.load(row["path"])
+
+
 def version_history(registry: DataFrame) -> DataFrame:
     """Rank each target's versions (1 = newest) with the change from the next older one.
 

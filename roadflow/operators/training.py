@@ -93,6 +93,11 @@ def holdout_accuracy(test: DataFrame, weights: list[list[float]]) -> float | Non
     return row["acc"]
 
 
+def passing(metrics: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
+    """Metrics rows whose holdout accuracy passes the publication gate."""
+    return metrics.where(F.col("accuracy") > min_accuracy)
+
+
 def train_targets(spark: SparkSession, examples: DataFrame, lists: DataFrame, root: str,
                   version: dt.datetime, lags: int, width_seconds: int, split_col: str = "is_train",
                   min_accuracy: float = MIN_ACCURACY, parallelism: int = 4,

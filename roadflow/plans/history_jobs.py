@@ -165,3 +165,22 @@ def link_validation(spark: SparkSession, data_dir: str, list_size: int = 5) -> D
           & (F.col("distinct_neighbors") == list_size) & F.col("self_included")
           & (F.col("silent_neighbors") == 0))
     return out.withColumn("ok", ok).drop("_positions")
+
+
+def legacy_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the older store and the feed agree on the minutes both hold, per monitor.
+
+    The merged history trusts the feed where both have a minute; this report shows how
+    often that choice changes anything: overlapping minutes, minutes whose totals agree
+    exactly, and the mean absolute difference of their mean speeds.
+    """
+    legacy = legacy_import(spark, data_dir)
+    feed = feed_buckets(spark, data_dir)
+    both = legacy.alias("l").join(feed.alias("f"), ["monitor_id", "bucket_start"])
+    same = ((F.col("l.speed_sum") == F.col("f.speed_sum"))
+            & (F.col("l.vehicle_count") == F.col("f.vehicle_count")))
+    diff = F.abs(F.col("l.speed_sum") / F.col("l.vehicle_count") - F.col("f.speed_sum") / F.col("f.vehicle_count"))
+    return (both.groupBy("monitor_id")
+            .agg(F.count(F.lit(1)).alias("overlap_minutes"),
+                 F.count(F.when(same, True)).alias("agreeing_minutes"),
+                 F.avg(diff).alias("mean_abs_speed_diff")))

@@ -572,7 +572,15 @@ FROM scored_examples WHERE NOT (""" + SPLIT_FLAG + ") GROUP BY target_id"
 CONFUSION_MATRIX = ("WITH " + _SCORED_EXAMPLES +
                     " SELECT target_id, label, predicted_class, count(*) AS examples FROM scored_examples GROUP BY ALL")
 
+LEGACY_FEED_OVERLAP = "WITH " + HISTORY + r"""
+SELECT l.monitor_id, count(*) AS overlap_minutes,
+       count(*) FILTER (WHERE l.speed_sum = f.speed_sum AND l.vehicle_count = f.vehicle_count) AS agreeing_minutes,
+       avg(abs(l.speed_sum / l.vehicle_count - f.speed_sum / f.vehicle_count)) AS mean_abs_speed_diff
+FROM legacy l JOIN feed_buckets f ON l.monitor_id = f.monitor_id AND l.bucket_start = f.bucket_start
+GROUP BY l.monitor_id"""
+
 SQL = {
+    "legacy_feed_overlap": LEGACY_FEED_OVERLAP,
     "parse_messages": PARSE_MESSAGES,
     "reject_messages": REJECT_MESSAGES,
     "minute_buckets": MINUTE_BUCKETS,
