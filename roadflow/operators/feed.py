@@ -48,8 +48,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (msg_partition, msg_offset); copies of a record are identical."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per (msg_partition, msg_offset).
+
+    Copies of a record are identical rows, so a plain ``distinct`` over the selected
+    record columns removes them; it plans as a hash aggregate on those columns (string
+    keys included), where a keyed ``dropDuplicates`` would carry strings in aggregation
+    buffers and fall back to sorting.
+    """
+    return df.distinct()
 
 
 def decoded_records(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

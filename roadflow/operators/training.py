@@ -100,7 +100,7 @@ def passing(metrics: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame
 
 def train_targets(spark: SparkSession, examples: DataFrame, lists: DataFrame, root: str,
                   version: dt.datetime, lags: int, width_seconds: int, split_col: str = "is_train",
-                  min_accuracy: float = MIN_ACCURACY, parallelism: int = 4,
+                  min_accuracy: float = MIN_ACCURACY, parallelism: int = 8,
                   classes: int = S.CLASSES) -> DataFrame:
     """Train, evaluate, gate, save and register one model per target.
 

@@ -12,21 +12,39 @@ from roadflow.functions import time as T
 from roadflow.operators import history as H
 from roadflow.operators import legacy as LG
 from roadflow.operators.common import broadcast_if_small
-from roadflow.plans.common import feed_buckets, history, prepare
+from roadflow.plans.common import feed_buckets, history, legacy_buckets, prepare
 from roadflow.session import run_folder
 from roadflow.sources import store as ST
 from roadflow.sources import tables as TB
 
 UTC = dt.timezone.utc
+LEGACY_BUCKETS_SCHEMA = "monitor_id string, bucket_start timestamp, speed_sum bigint, vehicle_count bigint, day date"
 # Default window of the history scan job: a morning peak of the recorded data.
 SCAN_START = dt.datetime(2026, 3, 5, 6, 0, tzinfo=UTC)
 SCAN_END = dt.datetime(2026, 3, 5, 9, 0, tzinfo=UTC)
 
 
 def legacy_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest accepted write of every monitor-minute of the older store, as buckets."""
+    """Latest accepted write of every monitor-minute of the older store, as buckets.
+
+    The latest writes are classified once and written to a run folder: accepted ones as
+    ``buckets`` (partitioned by UTC day), rejected ones with their reason as
+    ``quarantine``. The returned frame reads the accepted buckets back.
+    """
     prepare(spark)
-    return LG.legacy_import(TB.bucket_log(spark, data_dir))
+    folder = run_folder(spark, "legacy_import")
+    classified = LG.classify_writes(LG.latest_writes(TB.bucket_log(spark, data_dir)))
+    staged = os.path.join(folder, "classified")
+    classified.write.mode("overwrite").parquet(staged)
+    written = spark.read.parquet(staged)
+    (written.where(F.col("reason").isNotNull())
+     .select("write_seq", "key", "field", "value", "written_at", "reason")
+     .write.mode("overwrite").parquet(os.path.join(folder, "quarantine")))
+    (written.where(F.col("reason").isNull())
+     .select("monitor_id", "bucket_start", "speed_sum", "vehicle_count", T.utc_date("bucket_start").alias("day"))
+     .write.mode("overwrite").partitionBy("day").parquet(os.path.join(folder, "buckets")))
+    return (spark.read.schema(LEGACY_BUCKETS_SCHEMA).parquet(os.path.join(folder, "buckets"))
+            .select("monitor_id", "bucket_start", "speed_sum", "vehicle_count"))
 
 
 def legacy_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +58,7 @@ def bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "bucket_history")
     store = ST.BucketStore(os.path.join(folder, "store"))
-    store.backfill(legacy_import(spark, data_dir))
+    store.backfill(legacy_buckets(spark, data_dir))
     store.upsert(feed_buckets(spark, data_dir), batch_id=0)
     return store.current()
 
@@ -174,7 +192,7 @@ def legacy_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     often that choice changes anything: overlapping minutes, minutes whose totals agree
     exactly, and the mean absolute difference of their mean speeds.
     """
-    legacy = legacy_import(spark, data_dir)
+    legacy = legacy_buckets(spark, data_dir)
     feed = feed_buckets(spark, data_dir)
     both = legacy.alias("l").join(feed.alias("f"), ["monitor_id", "bucket_start"])
     same = ((F.col("l.speed_sum") == F.col("f.speed_sum"))
