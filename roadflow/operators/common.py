@@ -21,16 +21,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row of ``df``.
+def total_of(df: DataFrame, column: str) -> Column:
+    """The sum of ``column`` over all rows of ``df`` as a scalar subquery.
 
-    ``total`` must be a global aggregate (exactly one row), so broadcasting it is bounded.
+    Spark runs the global aggregate once (combined map-side) and uses its single value as
+    a constant in the outer plan -- no join, no single-partition window.
     """
-    return df.join(F.broadcast(total), how="left_outer", on=F.lit(True))
-
-
-def lit_minutes(minutes: int) -> Column:
-    return F.lit(minutes * T.MINUTE)
+    return df.select(F.sum(column)).scalar()
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import readings as R
 from roadflow.functions import time as T
-from roadflow.operators.common import with_total
+from roadflow.operators.common import total_of
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
 
@@ -205,9 +205,7 @@ def monitor_activity(readings: DataFrame) -> DataFrame:
                    .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
                         F.sum("n").cast("long").alias("readings"),
                         F.count(F.lit(1)).alias("active_minutes")))
-    total = per_monitor.agg(F.sum("readings").alias("_total"))
-    return (with_total(per_monitor, total)
-            .withColumn("share", F.col("readings") / F.col("_total")).drop("_total"))
+    return per_monitor.withColumn("share", F.col("readings") / total_of(per_monitor, "readings"))
 
 
 def busiest_monitors(activity: DataFrame, top: int = 20) -> DataFrame:
@@ -273,10 +271,9 @@ def heavy_monitors(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
     one scan like a sketch would, and its counts are exact.
     """
     per_monitor = readings.groupBy("monitor_id").agg(F.count(F.lit(1)).alias("readings"))
-    total = readings.agg(F.count(F.lit(1)).alias("_total"))
-    return (with_total(per_monitor, total)
-            .where(F.col("readings") >= F.col("_total") * min_share)
-            .select("monitor_id", "readings", (F.col("readings") / F.col("_total")).alias("share")))
+    total = total_of(per_monitor, "readings")
+    return (per_monitor.where(F.col("readings") >= total * min_share)
+            .select("monitor_id", "readings", (F.col("readings") / total).alias("share")))
 
 
 def last_reading(readings: DataFrame) -> DataFrame:

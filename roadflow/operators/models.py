@@ -139,10 +139,9 @@ def models_as_of(points: DataFrame, registry: DataFrame, time_col: str = "bucket
     versions = registry.select(*MODEL_COLS).dropDuplicates(["target_id", "version"])
     w = Window.partitionBy("target_id").orderBy("version")
     intervals = versions.withColumn("_until", F.lead("version").over(w))
-    horizon = points.agg(F.max(time_col).alias("_h"))
-    # open-ended current versions are cut at the last requested time
-    bounded = (intervals.join(F.broadcast(horizon), how="left_outer", on=F.lit(True))
-               .withColumn("_end", F.coalesce(F.col("_until"), F.greatest(F.col("_h"), F.col("version")))))
+    # open-ended current versions are cut at the last requested time (a scalar subquery)
+    horizon = points.select(F.max(time_col)).scalar()
+    bounded = intervals.withColumn("_end", F.coalesce(F.col("_until"), F.greatest(horizon, F.col("version"))))
     days = bounded.withColumn("_day", F.explode(F.sequence(T.utc_date("version"), T.utc_date("_end"))))
     small = broadcast_if_small(days)
     p = points.where(F.col(time_col).isNotNull()).withColumn("_day", T.utc_date(time_col))
