@@ -29,9 +29,9 @@ def train_models(spark: SparkSession, history_df: DataFrame, links: DataFrame, r
                  export: bool = True, split: str = "hash", seed: int = SP.SEED) -> DataFrame:
     """Build examples (optionally for label minutes in [start, end]), split, export, train.
 
-    ``split="hash"`` uses the reproducible md5 split; ``split="random"`` reproduces the
-    original seeded ``randomSplit`` 60/40 (its assignment depends on how the rows are
-    partitioned).
+    ``split="hash"`` uses the reproducible md5 split; ``split="random"`` uses a seeded
+    ``randomSplit`` 60/40, as models trained with such a split were (its assignment
+    depends on how the rows are partitioned).
     """
     ex = FT.labelled_examples(history_df, links, start=start, end=end).select(
         "target_id", "bucket_start", "features", "label")
@@ -74,7 +74,8 @@ def train_models_full_history(spark: SparkSession, data_dir: str,
 
 def seeded_random_split_training(spark: SparkSession, data_dir: str, as_of: dt.datetime = TRAIN_AS_OF,
                                  hours: int = 1) -> DataFrame:
-    """The training job with the original seeded random 60/40 split instead of the hash split."""
+    """The training job with a seeded ``randomSplit`` 60/40 (seed 11) instead of the hash split,
+    for reproducing models that were trained with such a split."""
     prepare(spark)
     start, end = FT.lookback_bounds(as_of, hours)
     root = run_folder(spark, "train_random_split")
