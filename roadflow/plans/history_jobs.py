@@ -202,3 +202,34 @@ def legacy_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("overlap_minutes"),
                  F.count(F.when(same, True)).alias("agreeing_minutes"),
                  F.avg(diff).alias("mean_abs_speed_diff")))
+
+
+def neighbor_speed_correlation(spark: SparkSession, data_dir: str, max_lag: int = 3) -> DataFrame:
+    """How closely each listed neighbour's mean speed tracks its target's, at lags 0..max_lag.
+
+    For every distinct (target, neighbour) pair of the lists (the target itself left out)
+    and lag k, the minutes t where the target has a row and the neighbour has one at
+    t - k are paired on (target, minute) after shifting the neighbour's rows forward; the
+    Pearson correlation is a map-side-combined aggregate. Null below two pairs or without
+    variance.
+    """
+    links = TB.monitor_links(spark, data_dir)
+    classed = H.with_classes(history(spark, data_dir)).select("monitor_id", "bucket_start", "mean_speed")
+    pairs = (links.where(F.col("neighbor_id") != F.col("target_id"))
+             .select("target_id", "neighbor_id").distinct()
+             .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))))
+    small_pairs = broadcast_if_small(pairs)
+    targets = broadcast_if_small(links.select("target_id").distinct())
+    target_rows = (classed.join(targets, classed["monitor_id"] == targets["target_id"])
+                   .select("target_id", "bucket_start", F.col("mean_speed").alias("_t")))
+    neighbor_rows = (classed.join(small_pairs, classed["monitor_id"] == small_pairs["neighbor_id"])
+                     .select("target_id", "neighbor_id", "lag",
+                             T.shift_minutes("bucket_start", F.col("lag")).alias("bucket_start"),
+                             F.col("mean_speed").alias("_n")))
+    paired = (target_rows.join(neighbor_rows, ["target_id", "bucket_start"])
+              .groupBy("target_id", "neighbor_id", "lag")
+              .agg(F.count(F.lit(1)).alias("pairs"), F.corr("_t", "_n").alias("_r")))
+    corr = F.when((F.col("pairs") >= 2) & ~F.isnan("_r"), F.col("_r"))
+    return (pairs.join(paired, ["target_id", "neighbor_id", "lag"], "left")
+            .select("target_id", "neighbor_id", F.col("lag").cast("int"),
+                    F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), corr.alias("correlation")))

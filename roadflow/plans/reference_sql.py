@@ -579,7 +579,24 @@ SELECT l.monitor_id, count(*) AS overlap_minutes,
 FROM legacy l JOIN feed_buckets f ON l.monitor_id = f.monitor_id AND l.bucket_start = f.bucket_start
 GROUP BY l.monitor_id"""
 
+NEIGHBOR_SPEED_CORRELATION = "WITH " + HISTORY + r""",
+pairs AS (
+  SELECT DISTINCT target_id, neighbor_id, k AS lag FROM monitor_links, (VALUES (0), (1), (2), (3)) lags(k)
+  WHERE neighbor_id <> target_id
+),
+paired AS (
+  SELECT p.target_id, p.neighbor_id, p.lag, count(*) AS pairs, corr(t.mean_speed, n.mean_speed) AS r
+  FROM pairs p
+  JOIN classed t ON t.monitor_id = p.target_id
+  JOIN classed n ON n.monitor_id = p.neighbor_id AND n.bucket_start = t.bucket_start - p.lag * INTERVAL 1 MINUTE
+  GROUP BY ALL
+)
+SELECT p.target_id, p.neighbor_id, CAST(p.lag AS INTEGER) AS lag, coalesce(c.pairs, 0) AS pairs,
+       CASE WHEN c.pairs >= 2 AND NOT isnan(c.r) THEN c.r END AS correlation
+FROM pairs p LEFT JOIN paired c USING (target_id, neighbor_id, lag)"""
+
 SQL = {
+    "neighbor_speed_correlation": NEIGHBOR_SPEED_CORRELATION,
     "legacy_feed_overlap": LEGACY_FEED_OVERLAP,
     "parse_messages": PARSE_MESSAGES,
     "reject_messages": REJECT_MESSAGES,
