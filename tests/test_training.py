@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from roadflow.operators import features as FT
@@ -60,6 +61,10 @@ def test_learns_pattern_and_registers(spark, scratch_dir):
     # the saved model loads back and agrees with weight-matrix scoring
     model = LogisticRegressionModel.load(reg.path)
     assert model.numClasses == 7
+    native = model.transform(test.select(array_to_vector("features").alias("features"), "bucket_start"))
+    native_pred = {r.bucket_start: int(r.prediction) for r in native.collect()}
+    ours = {r.bucket_start: r.predicted_class for r in scored.collect()}
+    assert native_pred == ours
 
 
 def test_skips_targets_without_holdout(spark, scratch_dir):
