@@ -29,6 +29,7 @@ def test_class_edges(spark):
     assert [r.s for r in out] == status
 
 
+# made-up writes of the older store, including deliberately broken ones
 @pytest.mark.parametrize("key,field,value,reason", [
     ("20260302_0001", "0254", "309_6", None),
     ("20260302_0001", "2359", "0_1", None),
