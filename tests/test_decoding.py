@@ -86,3 +86,13 @@ def test_encode_round_trip(spark):
     assert values[3] == '{"monitor_id":"0001","speed":"000"}'
     back = FD.valid_readings(encoded).select("msg_offset", "monitor_id", "speed").collect()
     assert sorted((r.msg_offset, r.monitor_id, r.speed) for r in back) == sorted((o, m, s) for o, _, m, s in rows)
+
+
+def test_fail_mode_raises_on_invalid(spark):
+    # made-up records: one valid reading and one broken value
+    rows = [(1, 0, '{"monitor_id":"0005","speed":"040"}'), (2, 0, "broken")]
+    msgs = (spark.createDataFrame(rows, "msg_offset bigint, msg_partition int, value string")
+            .withColumn("arrival_ts", F.lit("2026-03-04 00:00:10").cast("timestamp")))
+    assert FD.parse_readings(msgs, "reject").count() == 1
+    with pytest.raises(Exception, match="malformed"):
+        FD.parse_readings(msgs, "fail").collect()
