@@ -53,12 +53,15 @@ def lag_slot_rows(history: DataFrame, lists: DataFrame, lags: int = LAGS,
                     "mean_speed"))
 
 
-def _slot_aggregates(lags: int, neighbors: int) -> list:
+def slot_aggregates(lags: int, neighbors: int) -> list:
+    """One ``max`` per feature slot over rows tagged ``_slot``: a fixed-width pivot that
+    combines map-side (each slot has at most one value per group)."""
     return [F.max(F.when(F.col("_slot") == j, F.col("mean_speed"))).alias(f"_s{j}")
             for j in range(slot_count(lags, neighbors))]
 
 
-def _finish(grouped: DataFrame, lags: int, neighbors: int, fill: float) -> DataFrame:
+def assemble_features(grouped: DataFrame, lags: int, neighbors: int, fill: float) -> DataFrame:
+    """Slot columns into ``slots`` (nulls kept), ``features`` (fill for nulls) and ``observed``."""
     n = slot_count(lags, neighbors)
     raw = F.array(*[F.col(f"_s{j}") for j in range(n)])
     return (grouped.withColumn("slots", raw)
@@ -97,9 +100,9 @@ def labelled_examples(history: DataFrame, lists: DataFrame, lags: int = LAGS, ne
         both = both.where(F.col("bucket_start") <= F.lit(end).cast("timestamp"))
     grouped = (both.groupBy("target_id", "bucket_start")
                .agg(F.max(F.when(F.col("_slot") == -1, F.col("mean_speed"))).cast("int").alias("label"),
-                    *_slot_aggregates(lags, neighbors))
+                    *slot_aggregates(lags, neighbors))
                .where(F.col("label").isNotNull()))
-    return _finish(grouped, lags, neighbors, fill).select(
+    return assemble_features(grouped, lags, neighbors, fill).select(
         "target_id", "bucket_start", "features", "label", "slots", "observed")
 
 
@@ -107,8 +110,8 @@ def unlabelled_features(history: DataFrame, lists: DataFrame, lags: int = LAGS,
                         fill: float = S.FILL_SPEED) -> DataFrame:
     """Feature vectors for every (target, t) where some list entry has a row in t-L..t-1."""
     slots = lag_slot_rows(history, lists, lags, neighbors)
-    grouped = slots.groupBy("target_id", "bucket_start").agg(*_slot_aggregates(lags, neighbors))
-    return _finish(grouped, lags, neighbors, fill).select("target_id", "bucket_start", "features", "observed")
+    grouped = slots.groupBy("target_id", "bucket_start").agg(*slot_aggregates(lags, neighbors))
+    return assemble_features(grouped, lags, neighbors, fill).select("target_id", "bucket_start", "features", "observed")
 
 
 def point_features(points: DataFrame, lists: DataFrame, history: DataFrame, id_cols: list[str],
@@ -131,10 +134,10 @@ def point_features(points: DataFrame, lists: DataFrame, history: DataFrame, id_c
     hist = history.select(F.col("monitor_id").alias("neighbor_id"), F.col("bucket_start").alias("_at"),
                           S.mean_speed().alias("mean_speed"))
     joined = lookups.join(hist, ["neighbor_id", "_at"], "left")
-    grouped = (joined.groupBy(*id_cols).agg(*_slot_aggregates(lags, neighbors)))
+    grouped = (joined.groupBy(*id_cols).agg(*slot_aggregates(lags, neighbors)))
     base = points.select(*id_cols, "target_id", "bucket_start")
     with_feats = base.join(grouped, id_cols, "left")
-    return _finish(with_feats, lags, neighbors, fill)
+    return assemble_features(with_feats, lags, neighbors, fill)
 
 
 def lagged_speeds(examples: DataFrame, lists: DataFrame, lags: int = LAGS,

@@ -123,9 +123,9 @@ def _request_features(points: DataFrame, lists: DataFrame, history: DataFrame) -
     hist = history.select(F.col("monitor_id").alias("neighbor_id"), F.col("bucket_start").alias("_at"),
                           S.mean_speed().alias("mean_speed"))
     grouped = (lookups.join(hist, ["neighbor_id", "_at"], "left")
-               .groupBy("_rid").agg(*FT._slot_aggregates(FT.LAGS, FT.NEIGHBORS)))
+               .groupBy("_rid").agg(*FT.slot_aggregates(FT.LAGS, FT.NEIGHBORS)))
     full = points.select("_rid").join(grouped, "_rid", "left")
-    return FT._finish(full, FT.LAGS, FT.NEIGHBORS, S.FILL_SPEED)
+    return FT.assemble_features(full, FT.LAGS, FT.NEIGHBORS, S.FILL_SPEED)
 
 
 def models_as_of(points: DataFrame, registry: DataFrame, time_col: str = "bucket_start") -> DataFrame:
