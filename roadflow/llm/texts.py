@@ -100,3 +100,17 @@ def shingle_sets(column: pa.Array, k: int, lower: bool) -> Iterator[np.ndarray]:
                 yield np.unique(runs[a:b - k + 1])
             else:
                 yield run_hashes(words[a:b], b - a) if b > a else runs[:0]
+
+
+def byte_grams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of four bytes within a row of a chunk as one number, and each row's first run.
+
+    Rows hold at least three bytes.
+    """
+    d = data.astype(np.uint32)
+    grams = (d[:-3] << 24) | (d[1:-2] << 16) | (d[2:-1] << 8) | d[3:] if len(d) > 3 else d[:0]
+    inside = np.ones(len(grams), bool)
+    for back in (1, 2, 3):
+        across = ends[1:-1] - back
+        inside[across[across < len(grams)]] = False
+    return grams[inside], np.r_[0, np.cumsum(np.diff(ends) - 3)]
