@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +15,18 @@ from roadflow.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose tasks import it, unless it was sent before."""
+    context = spark.sparkContext
+    if "roadflow.zip" not in context._python_includes:
+        top = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        target = os.path.join(tempfile.mkdtemp(prefix="roadflow-code-"), "roadflow")
+        context.addPyFile(shutil.make_archive(target, "zip", top, "roadflow"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, in a session whose tasks can import this package."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

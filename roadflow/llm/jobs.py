@@ -5,9 +5,12 @@ Every job takes ``(spark, data_dir)``, reads its whole table and returns one row
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.llm import exact_dedup, mixture, near_dedup, sharding
+from roadflow.llm import (embedding_dedup, exact_dedup, language_id, mixture, near_dedup, passage_dedup, pieces, quality,
+                          sharding, substring_dedup)
 from roadflow.llm.common import read_table
 
 
@@ -29,3 +32,37 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word runs."""
     return near_dedup.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that start earlier in the corpus."""
+    return substring_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 20-word passages that start earlier in the corpus."""
+    return passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text they decode to.
+
+    The model file ``piece_bpe_32k.model`` is read from the folder in TOKENIZER_DIR.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document."""
+    return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted text, and whether it is accepted."""
+    return quality.rate_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -76,3 +76,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
             .withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mixed_rows(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, with all its columns."""
+    times = mix_sources(docs, id_col=id_col, **options).where("copies > 0").select("doc_id", "copies")
+    times = times.select(F.col("doc_id").alias(id_col), F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+    return docs.join(times.drop("copy_no"), id_col).select(*docs.columns)

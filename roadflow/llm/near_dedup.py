@@ -20,7 +20,7 @@ from roadflow.llm.common import saved
 from roadflow.llm.components import components
 from roadflow.llm.texts import BASE, mixed, shingle_sets
 
-BANDS, ROWS = 32, 8
+BANDS, ROWS = 36, 7
 # Shingles that one comparison task holds on each of its two sides.
 TILE_SHINGLES = 1_000_000
 
@@ -135,8 +135,8 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: int = 85, id_col: st
     that is the row's own id. A text with fewer words is one run; a text that is null or has no
     words links with nothing. Rows that repeat an id count as one document.
 
-    With 32 bands of 8 values, a pair at the threshold of 85 percent is missed with a
-    probability of about 4 in 100,000. Every pair that is linked was compared in full.
+    With 36 bands of 7 values, a pair at 85 percent is missed with a probability of about one in
+    a million, and one at 80 percent of two in 10,000. Every pair that is linked was compared in full.
     """
     found = saved(profiles(docs, words, id_col, text_col))
     classes = (found.where("n_shingles > 0").groupBy("set_key")

@@ -80,10 +80,18 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = False) -> tupl
 def run_hashes(items: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` consecutive items."""
     n = len(items) - length + 1
-    out = np.zeros(max(n, 0), np.uint64)
-    for k in range(length if n > 0 else 0):
-        out = out * np.uint64(BASE) + items[k:k + n]
-    return mixed(out)
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    # runs of doubled lengths, put together by the binary digits of the length
+    part, size, out, done = items, 1, np.zeros(n, np.uint64), 0
+    while True:
+        step = np.uint64(pow(BASE, size, 1 << 64))
+        if length & size:
+            out = out * step + part[done:done + n]
+            done += size
+        if done == length:
+            return mixed(out)
+        part, size = part[:-size] * step + part[size:], size * 2
 
 
 def shingle_sets(column: pa.Array, k: int, lower: bool) -> Iterator[np.ndarray]:
