@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import text_of
-from roadflow.llm.repeats import Windows, covered, repeated_windows
+from roadflow.llm.repeats import NO_ID, Windows, covered, keyed_texts, repeated_windows
 
 SHARD_BYTES = 2 << 20
 
@@ -92,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "d
     Returns ``doc_id, n_words, n_removed, kept_text, kept_sha256`` per input row; kept words are
     joined by one space. Null text counts as empty. Rows that repeat an id count as one document.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    rows = keyed_texts(docs, id_col, text_col)
     found = repeated_windows(rows, Windows(length, min(8, length), words=True), search(length), SHARD_BYTES)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,4 +107,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "d
                                                  ["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
     return (rows.join(found, "doc_id", "left").select("doc_id", "text", "found")
-            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"))
+            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))

@@ -22,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.texts import BYTE_VALUE, mixed, run_hashes, text_chunks, word_hashes
+from roadflow.llm.common import text_of
+from roadflow.llm.texts import BYTE_VALUE, run_hashes, text_chunks, word_hashes
 
 FLUSH_STRETCHES = 1_000_000
 CROWDED = 2_000
+NO_ID = -(1 << 63)
 Search = Callable[[list[bytes]], Iterator[np.ndarray]]
 
 
@@ -66,23 +68,24 @@ class Windows:
 
 
 def find_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
-    """``anchor, copy, doc_id, start, size, n`` for every stretch of ``doc_id, text`` rows.
+    """``anchor, doc_id, start, size, n, more``: the stretches of ``doc_id, text`` rows by anchor.
 
-    A task names each anchor once with ``copy`` 0 and its count ``n``; further stretches with
-    that anchor have other values of ``copy``, so that none gathers more rows than there are tasks.
+    A task names each anchor in one row, with its first stretch, the number of its stretches and
+    a list of the others (mostly null), so that no anchor gathers more rows than there are tasks.
     """
     def told(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        anchor, ids, start, size = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(anchor, kind="stable")
-        anchor, ids, start, size = anchor[order], ids[order], start[order], size[order]
-        new = np.r_[True, anchor[1:] != anchor[:-1]]
-        n = np.diff(np.r_[np.flatnonzero(new), len(anchor)])
-        place = np.arange(len(anchor)) - np.repeat(np.flatnonzero(new), n)
-        spread = (mixed(ids.astype(np.uint64) + start.astype(np.uint64)) >> np.uint64(34)).astype(np.int32) + 1
+        anchor, *place = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(anchor)
+        anchor, place = anchor[order], [x[order].astype(np.int64) for x in place]
+        first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+        n = np.diff(np.r_[first, len(anchor)])
+        others = np.ones(len(anchor), bool)
+        others[first] = False
+        more = pa.StructArray.from_arrays([pa.array(x[others]) for x in place], ["doc_id", "start", "size"])
+        more = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n - 1)], pa.int32()), more, mask=pa.array(n == 1))
         return pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(np.where(place == 0, 0, spread).astype(np.int32)), pa.array(ids),
-             pa.array(start), pa.array(size.astype(np.int32)), pa.array(np.repeat(n, n).astype(np.int32))],
-            ["anchor", "copy", "doc_id", "start", "size", "n"])
+            [pa.array(anchor[first].view(np.int64)), *(pa.array(x[first]) for x in place), pa.array(n), more],
+            ["anchor", "doc_id", "start", "size", "n", "more"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -96,16 +99,18 @@ def find_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
             if sum(len(p[0]) for p in parts) >= FLUSH_STRETCHES:
                 yield told(parts)
                 parts = []
-        if parts:
+        if sum(len(p[0]) for p in parts):
             yield told(parts)
 
-    return docs.mapInArrow(find, "anchor long, copy int, doc_id long, start long, size int, n int")
+    place = "struct<doc_id: long, start: long, size: long>"
+    return docs.mapInArrow(find, f"anchor long, doc_id long, start long, size long, n long, more array<{place}>")
 
 
 def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
     """``key, doc_id, start, size, piece``: the text of each stretch in ``placed`` (``doc_id, text, places``).
 
-    A piece that equals an earlier one of the task is left null and gets a key of its own.
+    Stretches whose text equals an earlier one of the task repeat as a whole. They are put
+    together where they adjoin, and have a null piece and a key of their own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple[int, int]] = {}
@@ -115,6 +120,7 @@ def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
                 items, begin, end, first = windows.items(data, ends)
                 text, rows = data.tobytes(), []
                 for row in range(i, j):
+                    whole = []
                     for place in sorted(places[row], key=lambda p: p["start"]):
                         at, size = first[row - i] + place["start"], place["size"]
                         split = range(size) if place["crowded"] else [None]
@@ -127,8 +133,11 @@ def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
                             known = seen.setdefault(name, here)
                             if known == here:
                                 rows.append((key, *here, n, piece))
+                            elif whole and whole[-1][0] + whole[-1][1] == here[1]:
+                                whole[-1][1] += n
                             else:
-                                rows.append((hash(here), *here, n, None))
+                                whole.append([here[1], n])
+                    rows += [(hash((int(ids[row]), at)), int(ids[row]), at, n, None) for at, n in whole]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int64()] * 3 + [pa.int32(), pa.binary()])],
@@ -140,19 +149,18 @@ def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
 def repeated_windows(docs: DataFrame, windows: Windows, search: Search, shard_bytes: int) -> DataFrame:
     """``doc_id, found``: per document, the runs (``start, size``) of windows that also start earlier.
 
-    ``docs`` has ``doc_id, text``. Earlier is a smaller id, or a smaller start in one document.
+    ``docs`` has ``doc_id, text``, neither ever null. Earlier is a smaller id, or a smaller start in one document.
     ``search`` gets the pieces of a shard in this order and yields, for each, which of its
     windows occur in a piece before it.
     """
-    stretches = find_stretches(docs, windows)
-    known = Window.partitionBy("anchor", "copy")
-    counted = stretches.withColumn("total", F.sum("n").over(known))
     totals = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     most = max(CROWDED, totals // 40_000_000)
-    crowded = counted.where((F.col("copy") == 0) & (F.col("total") >= most)).select("anchor", F.lit(True).alias("crowded")).distinct()
-    place = F.struct("anchor", "start", "size", F.coalesce("crowded", F.lit(False)).alias("crowded"))
-    places = (counted.where("total > 1").join(F.broadcast(crowded), "anchor", "left")
-              .groupBy("doc_id").agg(F.collect_set(place).alias("places")))
+    first = F.array(F.struct("doc_id", "start", "size"))
+    places = (find_stretches(docs, windows)
+              .withColumn("total", F.sum("n").over(Window.partitionBy("anchor"))).where("total > 1")
+              .select("anchor", (F.col("total") >= most).alias("crowded"),
+                      F.explode(F.when(F.col("more").isNull(), first).otherwise(F.concat(first, "more"))).alias("at"))
+              .groupBy("at.doc_id").agg(F.collect_set(F.struct("anchor", "at.start", "at.size", "crowded")).alias("places")))
     pieces = cut_stretches(docs.join(places, "doc_id").select("doc_id", "text", "places").sortWithinPartitions("doc_id"), windows)
     shards = -(-totals // shard_bytes) or 1
 
@@ -172,6 +180,11 @@ def repeated_windows(docs: DataFrame, windows: Windows, search: Search, shard_by
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("found")))
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text`` without nulls: a null id counts as the smallest, null text as empty."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), text_of(text_col).alias("text"))
+
+
 def covered(found: list[dict] | None, count: int, length: int) -> np.ndarray:
     """Which of a document's ``count`` items lie in a found window."""
     change = np.zeros(count + 1, np.int64)

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import text_of
-from roadflow.llm.repeats import Windows, covered, repeated_windows
+from roadflow.llm.repeats import NO_ID, Windows, covered, keyed_texts, repeated_windows
 
-PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 lies between two members of the cover
+PERIOD = 7
+# Places 0, 1 and 3 of every 7: each difference modulo 7 lies between two of them.
+COVER = np.array([True, True, False, True, False, False, False])
 SHARD_BYTES = 4 << 20
 BUCKET = 1 << 18
 
@@ -34,15 +35,26 @@ def heads(text: np.ndarray) -> np.ndarray:
 
 
 def cover_ranks(head: np.ndarray, length: int) -> np.ndarray:
-    """Ranks by the next ``length`` bytes (a multiple of 7) of the places in the cover; 0 elsewhere."""
-    places = np.flatnonzero(np.isin(np.arange(len(head)) % PERIOD, COVER))
+    """Ranks by the next ``length`` bytes (a multiple of 7) of the places in the cover; 0 elsewhere.
+
+    Each step compares twice as many bytes and looks only at places that are still tied.
+    """
+    places = np.flatnonzero(np.resize(COVER, len(head)))
     ranks = np.zeros(len(head) + length, np.int64)
-    ranks[places] = np.unique(head[places] >> np.uint64(8), return_inverse=True)[1] + 1
-    size = PERIOD
-    while size < length:
+    rank, key, size = np.ones(len(places), np.int64), head[places] >> np.uint64(8), PERIOD
+    while len(places):
+        order = np.argsort(key)
+        places, rank, key = places[order], rank[order], key[order]
+        place, group, run = (np.r_[0, x] for x in (np.arange(1, len(key)), rank[1:] != rank[:-1], key[1:] != key[:-1]))
+        rank = rank + np.maximum.accumulate(place * run) - np.maximum.accumulate(place * group)
+        ranks[places] = rank
+        if size == length:
+            break
+        tied = np.r_[False, rank[1:] == rank[:-1]]
+        tied[:-1] |= tied[1:]
         step = min(size, length - size)
-        pair = ranks[places] * (len(head) + 1) + ranks[places + step]
-        ranks[places] = np.unique(pair, return_inverse=True)[1] + 1
+        places, rank = places[tied], rank[tied]
+        key = rank * (len(head) + 1) + ranks[places + step]
         size += step
     return ranks
 
@@ -66,17 +78,18 @@ def search(length: int):
         bucket = np.searchsorted(limits, head[starts], "right")
         for b in range(len(limits) + 1):
             suffixes = starts[bucket == b]
+            residue = suffixes % PERIOD
             for ahead in range(PERIOD):
-                some = suffixes[np.isin((suffixes + ahead) % PERIOD, COVER)]
+                some = suffixes[COVER[(residue + ahead) % PERIOD]]
                 rank = ranks[some + ahead]
-                order = np.argsort(rank, kind="stable")
+                order = np.argsort(rank)
                 some, rank = some[order], rank[order]
                 same = rank[1:] == rank[:-1]
                 tied = np.r_[False, same] | np.r_[same, False]
                 some, rank = some[tied], rank[tied]
                 # the ranks leave out up to six bytes in front and a few at the end
                 keys = [rank, head[some], head[some + length - 8], head[some + length - 15]]
-                order = np.lexsort(keys)
+                order = np.lexsort([some, *keys])
                 equal = np.ones(max(len(some) - 1, 0), bool)
                 for key in keys:
                     equal &= key[order][1:] == key[order][:-1]
@@ -94,8 +107,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     per input row, where ``kept`` is binary, as a removal may cut a character. Null text counts as
     empty. Rows that repeat an id count as one document.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    found = repeated_windows(rows, Windows(length, length // 4, words=False), search(length), SHARD_BYTES)
+    rows = keyed_texts(docs, id_col, text_col)
+    found = repeated_windows(rows, Windows(length, length * 2 // 5, words=False), search(length), SHARD_BYTES)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,4 +124,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
                                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     return (rows.join(found, "doc_id", "left").select("doc_id", "text", "found")
-            .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
+            .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
