@@ -45,12 +45,12 @@ def unpack(key="key", field="field", value="value") -> dict[str, Column]:
     k, f, v = _col(key), _col(field), _col(value)
     day_text = F.substring(k, 1, 8)
     day = F.try_to_date(day_text, "yyyyMMdd")
-    key_ok = (k.rlike(r"^[0-9]{8}_[\s\S]+$") & day.isNotNull()
+    key_ok = (k.rlike(r"^[0-9]{8}_[\s\S]+\z") & day.isNotNull()
               & (F.date_format(day, "yyyyMMdd") == day_text))
-    hh = F.substring(f, 1, 2).cast("int")
-    mm = F.substring(f, 3, 2).cast("int")
-    field_ok = f.rlike(r"^[0-9]{4}$") & (hh <= 23) & (mm <= 59)
-    parts_ok = v.rlike(r"^[0-9]+_[0-9]+$")
+    hh = F.substring(f, 1, 2).try_cast("int")
+    mm = F.substring(f, 3, 2).try_cast("int")
+    field_ok = f.rlike(r"^[0-9]{4}\z") & (hh <= 23) & (mm <= 59)
+    parts_ok = v.rlike(r"^[0-9]+_[0-9]+\z")
     speed_sum = F.when(parts_ok, F.split_part(v, F.lit("_"), F.lit(1)).try_cast("bigint"))
     count = F.when(parts_ok, F.split_part(v, F.lit("_"), F.lit(2)).try_cast("bigint"))
     value_ok = parts_ok & speed_sum.isNotNull() & count.isNotNull()

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 REASONS = ("malformed", "missing_id", "missing_speed", "bad_speed")
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_ASCII_SPACE_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_ASCII_SPACE_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 
 
 # The canonical encoding, decoded without a JSON parser: ids of ASCII digits and speeds of
 # at most nine digits (so they always fit an int). Everything else takes the JSON path.
-_CANONICAL = r'^\{"monitor_id":"[0-9]{1,64}","speed":"[0-9]{1,9}"\}$'
+_CANONICAL = r'^\{"monitor_id":"[0-9]{1,64}","speed":"[0-9]{1,9}"\}\z'
 
 
 def is_canonical(value: Column) -> Column:
@@ -45,8 +45,15 @@ def canonical_speed(value: Column) -> Column:
 
 
 def parse(value: Column) -> Column:
-    """The value as VARIANT (null when it is not JSON)."""
-    return F.try_parse_json(value)
+    """The value as VARIANT (null when it is not one JSON value as a whole).
+
+    The parser ignores what follows a value. Text after it breaks at least one of the two
+    wrappings, or makes a second array element.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"r":'), value, F.lit("}")))
+    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(named, "$.r", "variant"))
 
 
 def variant_fields(value: Column, v: Column) -> dict[str, Column]:
@@ -63,9 +70,10 @@ def variant_fields(value: Column, v: Column) -> dict[str, Column]:
 
     speed_text = F.try_variant_get(v, "$.speed", "string")
     trimmed = F.regexp_replace(speed_text, _ASCII_SPACE_EDGES, "")
-    string_speed = F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
+    string_speed = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
     integer_speed = F.try_variant_get(v, "$.speed", "bigint")
-    int_speed = F.when((integer_speed >= 0) & (integer_speed <= 2147483647), integer_speed.cast("int"))
+    # the parsed number has lost the sign of -0
+    int_speed = F.when(~value.rlike(r'"speed"\s*:\s*-0') & (integer_speed >= 0) & (integer_speed <= 2147483647), integer_speed.cast("int"))
     speed = (F.when(speed_type == "STRING", string_speed)
              .when(speed_type.isin(*_INTEGER_TYPES), int_speed))
 

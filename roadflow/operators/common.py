@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import time as T
 
-# Largest side that is broadcast to every task after a row count proves the bound.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is and the join shuffles both sides
-    (sort-merge, with AQE free to re-plan and split skewed partitions).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def total_of(df: DataFrame, column: str) -> Column:
     """The sum of ``column`` over all rows of ``df`` as a scalar subquery.
 

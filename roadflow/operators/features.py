@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import speed as S
 from roadflow.functions import time as T
-from roadflow.operators.common import broadcast_if_small
 
 LAGS = 3
 NEIGHBORS = 5
@@ -35,8 +34,8 @@ def neighbor_history(history: DataFrame, lists: DataFrame) -> DataFrame:
     The list side is broadcast after a size check, so a busy neighbour's rows are not
     shuffled onto one task by the join.
     """
-    small = broadcast_if_small(lists.select("target_id", "position", "neighbor_id"))
-    return (history.join(small, history["monitor_id"] == small["neighbor_id"])
+    entries = lists.select("target_id", "position", "neighbor_id")
+    return (history.join(entries, history["monitor_id"] == entries["neighbor_id"])
             .select("target_id", "position", "neighbor_id", "bucket_start", "speed_sum", "vehicle_count",
                     S.mean_speed().alias("mean_speed")))
 
@@ -87,7 +86,7 @@ def labelled_examples(history: DataFrame, lists: DataFrame, lags: int = LAGS, ne
         hist = hist.where(F.col("bucket_start") >= T.shift_minutes(F.lit(start).cast("timestamp"), -lags))
     if end is not None:
         hist = hist.where(F.col("bucket_start") <= F.lit(end).cast("timestamp"))
-    targets = broadcast_if_small(lists.select("target_id").distinct())
+    targets = lists.select("target_id").distinct()
     labels = (hist.join(targets, hist["monitor_id"] == targets["target_id"])
               .select("target_id", "bucket_start", F.lit(-1).alias("_slot"),
                       S.speed_class(S.mean_speed()).alias("mean_speed")))
@@ -123,11 +122,11 @@ def point_features(points: DataFrame, lists: DataFrame, history: DataFrame, id_c
     do not skew it -- and folded back per point. A point with no history still gets a
     vector of fill values.
     """
-    small = broadcast_if_small(lists.select("target_id", "position", "neighbor_id")
-                               .where((F.col("position") >= 0) & (F.col("position") < neighbors)))
+    entries = (lists.select("target_id", "position", "neighbor_id")
+               .where((F.col("position") >= 0) & (F.col("position") < neighbors)))
     k = F.explode(F.sequence(F.lit(1), F.lit(lags))).alias("_k")
     lookups = (points.select(*id_cols, "target_id", "bucket_start")
-               .join(small, "target_id")
+               .join(entries, "target_id")
                .select(*id_cols, "target_id", "bucket_start", "position", "neighbor_id", k)
                .withColumn("_slot", (lags - F.col("_k")) * neighbors + F.col("position"))
                .withColumn("_at", T.shift_minutes("bucket_start", -F.col("_k"))))
@@ -144,7 +143,7 @@ def lagged_speeds(examples: DataFrame, lists: DataFrame, lags: int = LAGS,
                   neighbors: int = NEIGHBORS) -> DataFrame:
     """One row per example, list position and lag, with the mean speed at exactly t - lag
     (null when that minute has no row), read back from the example's raw slots."""
-    small = broadcast_if_small(lists.select("target_id", "position", "neighbor_id"))
+    entries = lists.select("target_id", "position", "neighbor_id")
     slot = F.explode(F.sequence(F.lit(0), F.lit(slot_count(lags, neighbors) - 1))).alias("_slot")
     exploded = examples.select("target_id", "bucket_start", "slots", slot)
     return (exploded
@@ -152,7 +151,7 @@ def lagged_speeds(examples: DataFrame, lists: DataFrame, lags: int = LAGS,
                     (F.col("_slot") % neighbors).cast("int").alias("position"),
                     (F.lit(lags) - (F.col("_slot") / neighbors).cast("int")).cast("int").alias("lag"),
                     F.element_at("slots", F.col("_slot") + 1).alias("mean_speed"))
-            .join(small, ["target_id", "position"])
+            .join(entries, ["target_id", "position"])
             .select("target_id", "bucket_start", "position", "lag", "neighbor_id", "mean_speed"))
 
 

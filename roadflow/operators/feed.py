@@ -192,7 +192,7 @@ def ingest_quality_daily(messages: DataFrame) -> DataFrame:
 
 def irregular_monitor_ids(readings: DataFrame) -> DataFrame:
     """Ids that are not four or more ASCII digits, taken verbatim, with their reading counts."""
-    return (readings.where(~F.col("monitor_id").rlike(r"^[0-9]{4,}$"))
+    return (readings.where(~F.col("monitor_id").rlike(r"^[0-9]{4,}\z"))
             .groupBy("monitor_id").agg(F.count(F.lit(1)).alias("readings")))
 
 

@@ -15,7 +15,6 @@ from roadflow.functions import scoring as SC
 from roadflow.functions import speed as S
 from roadflow.functions import time as T
 from roadflow.operators import features as FT
-from roadflow.operators.common import broadcast_if_small
 
 MODEL_COLS = ["target_id", "version", "path", "accuracy", "neighbors", "lags", "width_seconds", "weights"]
 OK, BAD_MINUTE, NO_MODEL = "ok", "bad_minute", "no_model"
@@ -90,8 +89,6 @@ def forecasts(requests: DataFrame, models: DataFrame, history: DataFrame,
     """
     key = model_key or ["target_id"]
     m = models.select(*key, F.col("path").alias("model_path"), "neighbors", "weights")
-    if key == ["target_id"]:
-        m = broadcast_if_small(m)
     joined = requests.join(m, key, "left")
     note = (F.when(F.col("bucket_start").isNull(), F.lit(BAD_MINUTE))
             .when(F.col("model_path").isNull(), F.lit(NO_MODEL)).otherwise(F.lit(OK)))
@@ -129,24 +126,13 @@ def _request_features(points: DataFrame, lists: DataFrame, history: DataFrame) -
 
 
 def models_as_of(points: DataFrame, registry: DataFrame, time_col: str = "bucket_start") -> DataFrame:
-    """For each point (request_id, target_id, time), the target's version at or before the time.
+    """For each point (request_id, target_id, time), the target's newest version at or before the time.
 
-    An as-of join made exact and equi-keyed: each version is valid until the target's
-    next version; validity intervals are cut into UTC days, points join their target and
-    day, and only the version whose interval holds the time is kept. The interval table
-    has one row per target, version and covered day.
+    Only version times are compared with the points; the weights join once the version is known.
     """
     versions = registry.select(*MODEL_COLS).dropDuplicates(["target_id", "version"])
-    w = Window.partitionBy("target_id").orderBy("version")
-    intervals = versions.withColumn("_until", F.lead("version").over(w))
-    # open-ended current versions are cut at the last requested time (a scalar subquery)
-    horizon = points.select(F.max(time_col)).scalar()
-    bounded = intervals.withColumn("_end", F.coalesce(F.col("_until"), F.greatest(horizon, F.col("version"))))
-    days = bounded.withColumn("_day", F.explode(F.sequence(T.utc_date("version"), T.utc_date("_end"))))
-    small = broadcast_if_small(days)
-    p = points.where(F.col(time_col).isNotNull()).withColumn("_day", T.utc_date(time_col))
-    cond = ((p["target_id"] == small["target_id"]) & (p["_day"] == small["_day"])
-            & (small["version"] <= p[time_col])
-            & (small["_until"].isNull() | (p[time_col] < small["_until"])))
-    matched = p.join(small, cond).select(p["request_id"], *[small[c] for c in MODEL_COLS if c != "target_id"])
-    return matched.dropDuplicates(["request_id"])
+    chosen = (points.select("request_id", "target_id", F.col(time_col).alias("_at"))
+              .join(versions.select("target_id", "version"), "target_id").where(F.col("version") <= F.col("_at"))
+              .groupBy("request_id", "target_id").agg(F.max("version").alias("version")))
+    return (chosen.join(versions, ["target_id", "version"])
+            .select("request_id", *[c for c in MODEL_COLS if c != "target_id"]))

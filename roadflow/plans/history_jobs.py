@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from roadflow.functions import time as T
 from roadflow.operators import history as H
 from roadflow.operators import legacy as LG
-from roadflow.operators.common import broadcast_if_small
 from roadflow.plans.common import feed_buckets, history, legacy_buckets, prepare
 from roadflow.session import run_folder
 from roadflow.sources import store as ST
@@ -142,12 +141,11 @@ def jam_lead_lag(spark: SparkSession, data_dir: str, max_lag: int = 3) -> DataFr
     pairs = (links.where(F.col("neighbor_id") != F.col("target_id"))
              .select("target_id", "neighbor_id").distinct()
              .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag)))))
-    small_pairs = broadcast_if_small(pairs)
-    targets = broadcast_if_small(links.select("target_id").distinct())
+    targets = links.select("target_id").distinct()
     target_jams = (classed.where(F.col("speed_class") < 3)
                    .join(targets, classed["monitor_id"] == targets["target_id"])
                    .select("target_id", "bucket_start"))
-    neighbor_rows = (classed.join(small_pairs, classed["monitor_id"] == small_pairs["neighbor_id"])
+    neighbor_rows = (classed.join(pairs, classed["monitor_id"] == pairs["neighbor_id"])
                      .select("target_id", "neighbor_id", "lag",
                              T.shift_minutes("bucket_start", F.col("lag")).alias("bucket_start"),
                              (F.col("speed_class") < 3).alias("_congested")))
@@ -218,11 +216,10 @@ def neighbor_speed_correlation(spark: SparkSession, data_dir: str, max_lag: int
     pairs = (links.where(F.col("neighbor_id") != F.col("target_id"))
              .select("target_id", "neighbor_id").distinct()
              .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))))
-    small_pairs = broadcast_if_small(pairs)
-    targets = broadcast_if_small(links.select("target_id").distinct())
+    targets = links.select("target_id").distinct()
     target_rows = (classed.join(targets, classed["monitor_id"] == targets["target_id"])
                    .select("target_id", "bucket_start", F.col("mean_speed").alias("_t")))
-    neighbor_rows = (classed.join(small_pairs, classed["monitor_id"] == small_pairs["neighbor_id"])
+    neighbor_rows = (classed.join(pairs, classed["monitor_id"] == pairs["neighbor_id"])
                      .select("target_id", "neighbor_id", "lag",
                              T.shift_minutes("bucket_start", F.col("lag")).alias("bucket_start"),
                              F.col("mean_speed").alias("_n")))

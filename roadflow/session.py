@@ -8,8 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every roadflow session wants. Shuffle partitions are sized for the local
-# tests; on a cluster set them from the data volume (AQE coalesces small ones).
+# Settings every roadflow session wants.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -24,12 +24,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "roadflow", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "roadflow", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with roadflow's defaults."""
+    """Create (or reuse) a session with roadflow's defaults.
+
+    ``shuffle_partitions`` stays Spark's own default unless given. Set it from the data volume:
+    adaptive execution merges small partitions but never adds any.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -42,8 +47,9 @@ def use_utc(spark: SparkSession) -> None:
     """All roadflow times are UTC; pin the session zone before formatting or parsing."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode") != "dynamic":
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for key in ("spark.sql.sources.partitionOverwriteMode", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key) != DEFAULT_CONF[key]:
+            spark.conf.set(key, DEFAULT_CONF[key])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -82,7 +82,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+    """Round-robin a scan whose splits would use a quarter of the cluster's cores or less.
 
     A large table arrives as many files and splits, and is left alone; a small table
     stored as one unsplittable row group would otherwise run all per-row work (such as
@@ -90,7 +90,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if 4 * df.rdd.getNumPartitions() <= want:
         return df.repartition(want)
     return df
 

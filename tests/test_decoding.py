@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import feed as FD
 
-# (value, expected monitor_id, expected speed, expected reason); values are made up for the test
+# (value, expected monitor_id, expected speed, expected reason); the first is a usual message,
+# the others are made up for the test
 CASES = [
     ('{"monitor_id":"0013","speed":"043"}', "0013", 43, None),
     ('{"speed":"000","monitor_id":"0001","x":"y"}', "0001", 0, None),
@@ -40,6 +41,13 @@ CASES = [
     ("not json", None, None, "malformed"),
     ("", None, None, "malformed"),
     (None, None, None, "malformed"),
+    ('{"monitor_id":"0002","speed":"043","x":1,"x":2}', "0002", 43, None),
+    ('{"monitor_id":"0002","speed":"043"}}', None, None, "malformed"),
+    ('{"monitor_id":"0002","speed":"043"} junk}', None, None, "malformed"),
+    ('{"monitor_id":"0002","speed":"043"}{"speed":"044"}', None, None, "malformed"),
+    ('{"monitor_id":"0002","speed":"043"},{"speed":"044"}', None, None, "malformed"),
+    ('{"monitor_id":"0002","speed":"043"}\n', "0002", 43, None),
+    ('{"monitor_id":"0002","speed":-0}', None, None, "bad_speed"),
     ("[1, 2]", None, None, "malformed"),
     ('"text"', None, None, "malformed"),
 ]

@@ -120,3 +120,12 @@ def test_scores_and_ties(spark):
 def test_shortest_text(x, text):
     assert shortest_text(x) == text
     assert float(shortest_text(x)) == x
+
+
+def test_writes_that_almost_fit_the_older_layout(spark):
+    """Made-up writes; none may be accepted or stop the job."""
+    from roadflow.functions import kv
+    rows = [("20260302_0003", "12:3", "10_1"), ("20260302_0003", "0254\n", "10_1"), ("20260302_0003", "0254", "309_6\n"),
+            ("20260302_0003", "0254", "309_6")]
+    df = spark.createDataFrame(rows, "key string, field string, value string").select(*[c.alias(n) for n, c in kv.unpack().items()])
+    assert [r["reason"] for r in df.collect()] == ["bad_field", "bad_field", "bad_value", None]
