@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import readings as R
+from roadflow.functions import speed as S
 from roadflow.functions import time as T
 from roadflow.operators.common import total_of
 
@@ -168,6 +169,23 @@ def late_records_report(messages: DataFrame, late_after_seconds: float = 120.0)
                  F.max("lateness_seconds").alias("max_lateness_seconds")))
 
 
+def late_reading_impact(messages: DataFrame, late_after_seconds: float = 120.0) -> DataFrame:
+    """Minutes that hold late readings, with their speed class with and without these.
+
+    ``prompt_class`` is null where every reading of the minute was late.
+    """
+    late = lateness(messages).select(*RECORD_KEY, (F.col("lateness_seconds") > late_after_seconds).alias("_late"))
+    prompt = F.when(~F.col("_late"), F.col("speed"))
+    totals = (valid_readings(messages).join(late, RECORD_KEY)
+              .groupBy("monitor_id", T.minute_start("ts").alias("bucket_start"))
+              .agg(F.count("*").alias("vehicle_count"), F.count(F.when(F.col("_late"), True)).alias("late_count"),
+                   F.sum(prompt).alias("_prompt_sum"), F.count(prompt).alias("_prompt_count"), F.sum("speed").alias("_sum")))
+    return (totals.where("late_count > 0")
+            .select("monitor_id", "bucket_start", "vehicle_count", "late_count",
+                    S.speed_class(S.mean_speed("_prompt_sum", "_prompt_count")).alias("prompt_class"),
+                    S.speed_class(S.mean_speed("_sum", "vehicle_count")).alias("speed_class")))
+
+
 def retry_candidates(messages: DataFrame) -> DataFrame:
     """(value, arrival_ts) pairs held by two or more distinct records: likely sender retries."""
     records = distinct_records(messages.where(F.col("value").isNotNull())

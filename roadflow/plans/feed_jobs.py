@@ -112,3 +112,9 @@ def stale_monitors(spark: SparkSession, data_dir: str, end: dt.datetime = FEED_E
             .where(F.col("last_ts").isNull() | (F.col("last_ts") < cutoff))
             .select("monitor_id", "last_ts", "is_target"))
 
+
+
+def late_reading_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How readings more than two minutes late change a minute's speed class."""
+    prepare(spark)
+    return FD.late_reading_impact(TB.messages(spark, data_dir))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions import split as SP
 from roadflow.functions.scoring import class_probabilities
+from roadflow.functions.speed import FILL_SPEED
 from roadflow.operators import features as FT
 from roadflow.operators import history as H
 from roadflow.operators import models as MD
@@ -42,25 +42,23 @@ def model_staleness(spark: SparkSession, data_dir: str, now: dt.datetime = REGIS
     return MD.staleness(TB.monitor_links(spark, data_dir), registry(spark, data_dir), now)
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _forecasts(spark: SparkSession, data_dir: str, hist: DataFrame | None = None) -> DataFrame:
     reqs = MD.valid_requests(TB.forecast_requests(spark, data_dir))
     models = MD.latest_models(registry(spark, data_dir))
-    return MD.forecasts(reqs.select("request_id", "target_id", "bucket_start"), models, history(spark, data_dir))
+    return MD.forecasts(reqs.select("request_id", "target_id", "bucket_start"), models, history(spark, data_dir) if hist is None else hist)
 
 
 def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the target's current model; write answers and rejects.
 
-    Answered requests go to ``predictions`` and unanswerable ones (with their note) to
-    ``rejected_requests`` under a run folder; the returned frame is read back from them.
+    Answered requests go to ``outcome=predictions`` and unanswerable ones (with their note) to
+    ``outcome=rejected_requests`` under a run folder; the returned frame is read back from them.
     """
     out = run_folder(spark, "forecast")
     fc = _forecasts(spark, data_dir).select(*FORECAST_COLS)
-    fc.where(F.col("note") == MD.OK).write.mode("overwrite").parquet(os.path.join(out, "predictions"))
-    fc.where(F.col("note") != MD.OK).write.mode("overwrite").parquet(os.path.join(out, "rejected_requests"))
-    written = (spark.read.parquet(os.path.join(out, "predictions"))
-               .unionByName(spark.read.parquet(os.path.join(out, "rejected_requests"))))
-    return written.select(*FORECAST_COLS)
+    answered = F.when(F.col("note") == MD.OK, F.lit("predictions")).otherwise(F.lit("rejected_requests"))
+    fc.withColumn("outcome", answered).write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(fc.schema).parquet(out).select(*FORECAST_COLS)
 
 
 def forecast_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +129,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered forecasts compared with the class later observed at the forecast minute."""
     hist = history(spark, data_dir)
-    fc = (_forecasts(spark, data_dir).where(F.col("note") == MD.OK)
+    fc = (_forecasts(spark, data_dir, hist).where(F.col("note") == MD.OK)
           .select("target_id", "bucket_start", "predicted_class", "status")
           .dropDuplicates(["target_id", "bucket_start"]))
     observed = H.with_classes(hist).select(F.col("monitor_id").alias("target_id"), "bucket_start",
@@ -145,3 +143,44 @@ def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("target_id", "forecasts", "correct", (F.col("correct") / F.col("forecasts")).alias("accuracy"),
                     "status_correct"))
 
+
+
+def forecast_horizon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of answered requests by the whole minutes from the forecast minute to their submission."""
+    hist = history(spark, data_dir)
+    submitted = TB.forecast_requests(spark, data_dir).select("request_id", "submitted_at")
+    observed = H.with_classes(hist).select(F.col("monitor_id").alias("target_id"), "bucket_start", "speed_class",
+                                           F.col("status").alias("_status"))
+    after = F.floor((F.unix_micros("submitted_at") - F.unix_micros("bucket_start")) / F.lit(60_000_000))
+    return (_forecasts(spark, data_dir, hist).where(F.col("note") == MD.OK)
+            .join(submitted, "request_id").join(observed, ["target_id", "bucket_start"])
+            .groupBy(after.cast("long").alias("minutes_after"))
+            .agg(F.count("*").alias("forecasts"), F.count(F.when(F.col("predicted_class") == F.col("speed_class"), True)).alias("correct"),
+                 F.count(F.when(F.col("status") == F.col("_status"), True)).alias("status_correct"))
+            .select("minutes_after", "forecasts", "correct", (F.col("correct") / F.col("forecasts")).alias("accuracy"), "status_correct"))
+
+
+def model_drift(spark: SparkSession, data_dir: str, hour_start: dt.datetime = REGISTRY_NOW - dt.timedelta(minutes=57),
+                hour_end: dt.datetime = REGISTRY_NOW) -> DataFrame:
+    """Accuracy of every registered version on its target's holdout, overall and in the latest hour.
+
+    All versions of a target are scored on the same minutes, each with its own neighbour list.
+    """
+    hist = history(spark, data_dir)
+    models = (registry(spark, data_dir).select("target_id", "version", "neighbors", "weights").dropDuplicates(["target_id", "version"])
+              .withColumn("_model", F.concat_ws("@", "target_id", F.unix_micros("version"))))
+    lists = models.select(F.col("_model").alias("target_id"), F.posexplode("neighbors").alias("position", "neighbor_id"))
+    features = FT.unlabelled_features(hist, lists).select(F.col("target_id").alias("_model"), "bucket_start", "features")
+    minutes = (H.with_classes(hist).select(F.col("monitor_id").alias("target_id"), "bucket_start", F.col("speed_class").alias("label"))
+               .where(~SP.is_train()))
+    fill = F.array_repeat(F.lit(FILL_SPEED), FT.slot_count())
+    rows = (models.select("target_id", "version", "_model", "weights").join(minutes, "target_id").join(features, ["_model", "bucket_start"], "left")
+            .withColumn("features", F.coalesce("features", fill)))
+    scored = MD.score(rows).withColumn("correct", F.col("predicted_class") == F.col("label"))
+    in_hour = F.col("bucket_start").between(F.lit(hour_start), F.lit(hour_end))
+    counts = scored.groupBy("target_id", "version").agg(
+        F.count("*").alias("n_test"), F.avg(F.col("correct").cast("int")).alias("accuracy"),
+        F.count(F.when(in_hour, True)).alias("hour_n_test"), F.avg(F.when(in_hour, F.col("correct").cast("int"))).alias("hour_accuracy"))
+    return (models.select("target_id", "version").join(counts, ["target_id", "version"], "left")
+            .select("target_id", "version", F.coalesce("n_test", F.lit(0)).alias("n_test"), "accuracy",
+                    F.coalesce("hour_n_test", F.lit(0)).alias("hour_n_test"), "hour_accuracy"))
