@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space inside pieces
 BYTE_WEIGHT = 1e6  # of a character spelled in bytes, more than any path of pieces
-CACHED_WORDS, CACHED_LENGTH = 300_000, 64
+CACHED_WORDS, CACHED_LENGTH = 500_000, 64
 
 
 @dataclass(frozen=True)
@@ -93,35 +93,61 @@ class Transducer(dict):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts == [left, right]
 
+    def arcs(self, part: str, at: int) -> list[str]:
+        """What can follow at a place: pieces by length, or else one character to be spelled in bytes."""
+        starts, scores, end, out = self.starts, self.scores, at + 1, []
+        if part[at] not in scores:
+            out.append(part[at])
+        while end <= len(part) and (text := part[at:end]) in starts:
+            if text in scores:
+                out.append(text)
+            end += 1
+        return out
+
+    def merged_path(self, part: str) -> list[str]:
+        """The one path whose neighbouring pieces all fit, searched with the longest pieces first.
+
+        No other path of fitting pieces leads to any of its places, so a place that was left
+        without success is never visited again.
+        """
+        path, at, last, left = [], 0, "", set()
+        choices = [self.arcs(part, 0)]
+        while at < len(part):
+            while choices[-1]:
+                text = choices[-1].pop()
+                if at + len(text) not in left and (not last or self.fits(last, text)):
+                    path.append(text)
+                    at += len(text)
+                    if at < len(part):
+                        choices.append(self.arcs(part, at))
+                    break
+            else:
+                left.add(at)
+                choices.pop()
+                at -= len(path.pop())
+            last = path[-1] if path else ""
+        return path
+
+    def likely_path(self, part: str) -> list[str]:
+        """The path of least total weight, place by place."""
+        best: list[tuple[float, str]] = [(0.0, "")] + [(np.inf, "")] * len(part)
+        for at in range(len(part)):
+            for text in self.arcs(part, at):
+                cost = best[at][0] + (-self.scores[text] if text in self.scores else BYTE_WEIGHT)
+                if cost < best[at + len(text)][0]:
+                    best[at + len(text)] = (cost, text)
+        out, at = [], len(part)
+        while at:
+            out.append(best[at][1])
+            at -= len(out[-1])
+        return out[::-1]
+
     def path(self, part: str) -> tuple[int, ...]:
         """Ids along the lightest path through ``part``."""
-        merges, starts, scores = self.model.merges, self.starts, self.scores
-        best: list[dict[str, tuple]] = [{} for _ in range(len(part) + 1)]
-        best[0][""] = (0.0, None)
-        for i, states in enumerate(best[:-1]):
-            if not states:
-                continue
-            arcs = [] if part[i] in scores else [(part[i], BYTE_WEIGHT)]
-            end = i + 1
-            while end <= len(part) and part[i:end] in starts:
-                if part[i:end] in scores:
-                    arcs.append((part[i:end], 0.0 if merges else -scores[part[i:end]]))
-                end += 1
-            for text, weight in arcs:
-                after = best[i + len(text)]
-                for last, (cost, _) in states.items():
-                    key = text if merges else ""
-                    if (not merges or not last or self.fits(last, text)) and (key not in after or cost + weight < after[key][0]):
-                        after[key] = (cost + weight, (i, last, text))
-        out, (_, back) = [], min(best[-1].values(), key=lambda s: s[0])
-        while back:
-            i, last, text = back
-            out.append(text)
-            back = best[i][last][1]
-        spell = self.model.byte_ids
+        ids, spell = self.ids, self.model.byte_ids
+        found = self.merged_path(part) if self.model.merges else self.likely_path(part)
         return tuple(chain.from_iterable(
-            (self.ids[t],) if t in self.ids else [spell[b] for b in t.encode()] if spell else (self.model.unknown,)
-            for t in reversed(out)))
+            (ids[t],) if t in ids else [spell[b] for b in t.encode()] if spell else (self.model.unknown,) for t in found))
 
     def encode(self, text: str) -> np.ndarray:
         marked = (MARK if self.model.dummy_prefix and text else "") + text.replace(" ", MARK)
