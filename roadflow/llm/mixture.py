@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import word_count
+from roadflow.llm.common import saved, word_count
 
 BEFORE = (Window.unboundedPreceding, -1)
 
@@ -54,8 +54,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     The order within a source is (size class, hash slot, size, id). Only counts per class and
     slot are summed across tasks, so a source of any size spreads over many tasks.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                       word_count(text_col).alias("size"))
+    rows = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                             word_count(text_col).alias("size")))
     # "0" + name sorts named sources by code point, "1" puts the null source last
     rows = (rows.withColumn("source_key", F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")))
             .withColumn("size_class", F.floor(8 * F.log2(F.col("size") + 1)))
