@@ -6,7 +6,8 @@ repeat. Consecutive windows with one anchor form a stretch. The stretches of rep
 are sent to shards by anchor, and a search that each operator supplies compares them there.
 
 - Texts are sent whole only to the tasks that cut stretches and remove repeats.
-- Equal stretches of one task are sent once; the later ones repeat as a whole.
+- Equal stretches of one task are sent once, and those of one shard are searched once; the later
+  ones repeat as a whole.
 - Anchors that hold more than a millionth of all stretches would fill a shard. Their windows
   are sent one by one, by their whole content.
 """
@@ -168,9 +169,13 @@ def repeated_windows(docs: DataFrame, windows: Windows, search: Search, shard_by
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         ids, start, size = (shard[c].to_numpy() for c in ("doc_id", "start", "size"))
         new = np.r_[True, (ids[1:] != ids[:-1]) | (start[1:] != start[:-1])]
-        whole = shard["piece"].is_null().to_numpy() & new
+        pieces, known = shard["piece"].to_pylist(), {None}
+        whole = np.zeros(len(pieces), bool)
+        for row in np.flatnonzero(new):  # a piece that equals an earlier one repeats as a whole
+            whole[row] = pieces[row] in known
+            known.add(pieces[row])
         rows, out = np.flatnonzero(new & ~whole), [(ids[whole], start[whole], size[whole])]
-        for row, hit in zip(rows, search(shard["piece"].take(pa.array(rows)).to_pylist())):
+        for row, hit in zip(rows, search([pieces[row] for row in rows])):
             edge = np.flatnonzero(np.diff(np.r_[False, hit, False]))
             if len(edge):
                 out.append((np.full(len(edge) // 2, ids[row]), start[row] + edge[::2], edge[1::2] - edge[::2]))
