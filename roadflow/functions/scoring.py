@@ -3,7 +3,7 @@
 A model holds one row of coefficients per class (no intercept). The score of class c is
 ``z_c = sum_j weights[c][j] * features[j]``; the predicted class is the one with the
 largest score, ties going to the smaller class. Everything is a higher-order array
-function, so scoring stays inside whole-stage code generation with no Python.
+function: scoring runs in the JVM, without Python, for models of any shape.
 """
 
 from __future__ import annotations

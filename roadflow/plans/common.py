@@ -42,11 +42,18 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_history(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """The merged minute history: legacy import and feed buckets, the feed winning.
 
-    Materialised once per job, since most jobs read it in more than one branch.
+    ``start`` and ``end`` (datetimes or constant columns) restrict it to the minutes that start in
+    ``[start, end)``, and both scans to the records that can belong to them.
     """
     prepare(spark)
-    merged = H.merge_buckets(legacy_buckets(spark, data_dir), feed_buckets(spark, data_dir))
-    return materialize(spark, merged)
+    legacy = LG.legacy_import(TB.bucket_log(spark, data_dir, start, end))
+    feed = FD.minute_buckets(TB.messages(spark, data_dir, start, end))
+    return H.scan(H.merge_buckets(legacy, feed), start, end)
+
+
+def history(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """:func:`merged_history`, computed once for jobs that read it in more than one branch."""
+    return materialize(spark, merged_history(spark, data_dir, start, end))

@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions import split as SP
 from roadflow.functions import text as TX
 from roadflow.operators import features as FT
 from roadflow.operators import models as MD
-from roadflow.plans.common import history, prepare
+from roadflow.plans.common import history, merged_history, prepare
 from roadflow.session import run_folder
 from roadflow.sources import sinks
 from roadflow.sources import tables as TB
@@ -27,9 +27,22 @@ def links(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.monitor_links(spark, data_dir)
 
 
+def example_history(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
+                    end: dt.datetime | None = None) -> DataFrame:
+    """The history that the examples of the minutes from ``start`` to ``end`` look at."""
+    return history(spark, data_dir, start and start - dt.timedelta(minutes=FT.LAGS), end and end + dt.timedelta(minutes=1))
+
+
+def request_span(requests: DataFrame) -> tuple[Column, Column]:
+    """From the first minute that requests look back on to the last requested one."""
+    second = F.unix_seconds("bucket_start")
+    first, last = requests.agg(F.min(second), F.max(second)).first()
+    return F.timestamp_seconds(F.lit((first or 0) - 60 * FT.LAGS)), F.timestamp_seconds(F.lit(last or 0))
+
+
 def examples(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Labelled examples of every target from the merged history."""
-    return FT.labelled_examples(history(spark, data_dir), links(spark, data_dir), start=start, end=end)
+    return FT.labelled_examples(example_history(spark, data_dir, start, end), links(spark, data_dir), start=start, end=end)
 
 
 def neighbor_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +71,7 @@ def features_at_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = MD.valid_requests(TB.forecast_requests(spark, data_dir)).where(F.col("bucket_start").isNotNull())
     lk = links(spark, data_dir)
     known = reqs.join(lk.select("target_id").distinct(), "target_id", "left_semi")
-    feats = FT.point_features(known, lk, history(spark, data_dir), ["request_id"])
+    feats = FT.point_features(known, lk, merged_history(spark, data_dir, *request_span(reqs)), ["request_id"])
     return feats.select("request_id", "target_id", "bucket_start", "features")
 
 

@@ -13,7 +13,8 @@ from roadflow.functions.speed import FILL_SPEED
 from roadflow.operators import features as FT
 from roadflow.operators import history as H
 from roadflow.operators import models as MD
-from roadflow.plans.common import history, prepare
+from roadflow.plans.common import history, merged_history, prepare
+from roadflow.plans.feature_jobs import request_span
 from roadflow.session import run_folder
 from roadflow.sources import tables as TB
 
@@ -45,7 +46,9 @@ def model_staleness(spark: SparkSession, data_dir: str, now: dt.datetime = REGIS
 def _forecasts(spark: SparkSession, data_dir: str, hist: DataFrame | None = None) -> DataFrame:
     reqs = MD.valid_requests(TB.forecast_requests(spark, data_dir))
     models = MD.latest_models(registry(spark, data_dir))
-    return MD.forecasts(reqs.select("request_id", "target_id", "bucket_start"), models, history(spark, data_dir) if hist is None else hist)
+    if hist is None:
+        hist = merged_history(spark, data_dir, *request_span(reqs))
+    return MD.forecasts(reqs.select("request_id", "target_id", "bucket_start"), models, hist)
 
 
 def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def forecast_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = MD.valid_requests(TB.forecast_requests(spark, data_dir)).select(
         "request_id", "target_id", "bucket_start")
     as_of = MD.models_as_of(reqs, registry(spark, data_dir))
-    return MD.forecasts(reqs, as_of, history(spark, data_dir), model_key=["request_id"]).select(*FORECAST_COLS)
+    hist = merged_history(spark, data_dir, *request_span(reqs))
+    return MD.forecasts(reqs, as_of, hist, model_key=["request_id"]).select(*FORECAST_COLS)
 
 
 def forecast_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

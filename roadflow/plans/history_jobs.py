@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import time as T
 from roadflow.operators import history as H
 from roadflow.operators import legacy as LG
-from roadflow.plans.common import feed_buckets, history, legacy_buckets, prepare
+from roadflow.plans.common import feed_buckets, history, legacy_buckets, merged_history, prepare
 from roadflow.session import run_folder
 from roadflow.sources import store as ST
 from roadflow.sources import tables as TB
@@ -64,37 +64,37 @@ def bucket_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history in the older store's key-value layout."""
-    return LG.to_kv(history(spark, data_dir))
+    return LG.to_kv(merged_history(spark, data_dir))
 
 
 def history_scan(spark: SparkSession, data_dir: str, start=SCAN_START, end=SCAN_END) -> DataFrame:
     """History of ``[start, end)`` for every monitor some target lists as a neighbour."""
     links = TB.monitor_links(spark, data_dir)
-    return H.scan(history(spark, data_dir), start, end, links.select("neighbor_id"))
+    return H.scan(merged_history(spark, data_dir, start, end), start, end, links.select("neighbor_id"))
 
 
 def mean_speed_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.mean_speed_class(history(spark, data_dir))
+    return H.mean_speed_class(merged_history(spark, data_dir))
 
 
 def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.hourly_congestion(history(spark, data_dir))
+    return H.hourly_congestion(merged_history(spark, data_dir))
 
 
 def bucket_rollup_15min(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.bucket_rollup(history(spark, data_dir), 15)
+    return H.bucket_rollup(merged_history(spark, data_dir), 15)
 
 
 def daily_monitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.daily_monitor_summary(history(spark, data_dir))
+    return H.daily_monitor_summary(merged_history(spark, data_dir))
 
 
 def top_congested_monitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.top_congested_daily(H.daily_monitor_summary(history(spark, data_dir)), 10)
+    return H.top_congested_daily(H.daily_monitor_summary(merged_history(spark, data_dir)), 10)
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.hour_of_day_profile(history(spark, data_dir))
+    return H.hour_of_day_profile(merged_history(spark, data_dir))
 
 
 def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

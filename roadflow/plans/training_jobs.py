@@ -12,7 +12,7 @@ from roadflow.functions import split as SP
 from roadflow.operators import features as FT
 from roadflow.operators import training as TR
 from roadflow.plans.common import history, prepare
-from roadflow.plans.feature_jobs import TRAIN_AS_OF, example_lines
+from roadflow.plans.feature_jobs import TRAIN_AS_OF, example_history, example_lines
 from roadflow.session import run_folder
 from roadflow.sources import sinks
 from roadflow.sources import tables as TB
@@ -59,7 +59,7 @@ def train_speed_models(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     prepare(spark)
     start, end = FT.lookback_bounds(as_of, hours)
     root = run_folder(spark, "train")
-    return train_models(spark, history(spark, data_dir), TB.monitor_links(spark, data_dir), root,
+    return train_models(spark, example_history(spark, data_dir, start, end), TB.monitor_links(spark, data_dir), root,
                         as_of, start=start, end=end)
 
 
@@ -79,5 +79,5 @@ def seeded_random_split_training(spark: SparkSession, data_dir: str, as_of: dt.d
     prepare(spark)
     start, end = FT.lookback_bounds(as_of, hours)
     root = run_folder(spark, "train_random_split")
-    return train_models(spark, history(spark, data_dir), TB.monitor_links(spark, data_dir), root,
+    return train_models(spark, example_history(spark, data_dir, start, end), TB.monitor_links(spark, data_dir), root,
                         as_of, start=start, end=end, export=False, split="random")

@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from roadflow.functions import time as T
+
 MESSAGES_SCHEMA = StructType([
     StructField("msg_offset", LongType()),
     StructField("msg_partition", IntegerType()),
@@ -95,13 +98,31 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed table, spread over the cores when it is stored as too few splits."""
-    return spread(read_table(spark, data_dir, "traffic_messages"))
+def messages(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """The feed table, spread over the cores when it is stored as too few splits.
+
+    With ``start`` and ``end``, only the records that can fall into a minute that starts in
+    ``[start, end)``; the scan skips row groups without any.
+    """
+    df = read_table(spark, data_dir, "traffic_messages")
+    if start is not None:
+        df = df.where(F.col("arrival_ts") >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col("arrival_ts") < T.shift_minutes(F.lit(end), 1))
+    return spread(df)
+
 
+def bucket_log(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """The older store's write log, or its writes to the days from ``start`` to ``end``.
 
-def bucket_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bucket_log")
+    Keys begin with their day, and a backquote sorts behind the underscore that follows it.
+    """
+    df = read_table(spark, data_dir, "bucket_log")
+    if start is not None:
+        df = df.where(F.col("key") >= F.date_format(T.utc_date(F.lit(start)), "yyyyMMdd"))
+    if end is not None:
+        df = df.where(F.col("key") < F.concat(F.date_format(T.utc_date(F.lit(end)), "yyyyMMdd"), F.lit("`")))
+    return df
 
 
 def monitor_links(spark: SparkSession, data_dir: str) -> DataFrame:
