@@ -69,10 +69,12 @@ class Windows:
 
 
 def find_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
-    """``anchor, doc_id, start, size, n, more``: the stretches of ``doc_id, text`` rows by anchor.
+    """``anchor, doc_id, place, more``: the stretches of ``doc_id, text`` rows by anchor.
 
-    A task names each anchor in one row, with its first stretch, the number of its stretches and
-    a list of the others (mostly null), so that no anchor gathers more rows than there are tasks.
+    A task names each anchor in one row, with its first stretch and a list of the others (mostly
+    null), so that no anchor gathers more rows than there are tasks. A stretch is shorter than the
+    windows are long, so ``place`` holds both its start and its size (see ``cut_stretches``); most
+    of what is shuffled are such rows.
     """
     def told(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         anchor, *place = (np.concatenate(x) for x in zip(*parts))
@@ -82,11 +84,11 @@ def find_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
         n = np.diff(np.r_[first, len(anchor)])
         others = np.ones(len(anchor), bool)
         others[first] = False
-        more = pa.StructArray.from_arrays([pa.array(x[others]) for x in place], ["doc_id", "start", "size"])
+        more = pa.StructArray.from_arrays([pa.array(x[others]) for x in place], ["doc_id", "place"])
         more = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n - 1)], pa.int32()), more, mask=pa.array(n == 1))
         return pa.RecordBatch.from_arrays(
-            [pa.array(anchor[first].view(np.int64)), *(pa.array(x[first]) for x in place), pa.array(n), more],
-            ["anchor", "doc_id", "start", "size", "n", "more"])
+            [pa.array(anchor[first].view(np.int64)), *(pa.array(x[first]) for x in place), more],
+            ["anchor", "doc_id", "place", "more"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -96,20 +98,20 @@ def find_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
                 items, _, _, first = windows.items(data, ends)
                 anchor, start, size = windows.stretches(items, first)
                 row = np.searchsorted(first, start, "right") - 1
-                parts.append((anchor, ids[i:j][row], start - first[row], size))
+                parts.append((anchor, ids[i:j][row], (start - first[row]) * windows.length + size - 1))
             if sum(len(p[0]) for p in parts) >= FLUSH_STRETCHES:
                 yield told(parts)
                 parts = []
         if sum(len(p[0]) for p in parts):
             yield told(parts)
 
-    place = "struct<doc_id: long, start: long, size: long>"
-    return docs.mapInArrow(find, f"anchor long, doc_id long, start long, size long, n long, more array<{place}>")
+    return docs.mapInArrow(find, "anchor long, doc_id long, place long, more array<struct<doc_id: long, place: long>>")
 
 
 def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
     """``key, doc_id, start, size, piece``: the text of each stretch in ``placed`` (``doc_id, text, places``).
 
+    Places of crowded anchors have no anchor; their windows are cut one by one.
     Stretches whose text equals an earlier one of the task repeat as a whole. They are put
     together where they adjoin, and have a null piece and a key of their own.
     """
@@ -122,15 +124,16 @@ def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
                 text, rows = data.tobytes(), []
                 for row in range(i, j):
                     whole = []
-                    for place in sorted(places[row], key=lambda p: p["start"]):
-                        at, size = first[row - i] + place["start"], place["size"]
-                        split = range(size) if place["crowded"] else [None]
+                    for place in sorted(places[row], key=lambda p: p["place"]):
+                        start, size = divmod(place["place"], windows.length)
+                        at, size = first[row - i] + start, size + 1
+                        split = range(size) if place["anchor"] is None else [None]
                         for k in split:
                             a, n = (at, size) if k is None else (at + k, 1)
                             piece = text[begin[a]:end[a + n + windows.length - 2]]
                             name = hashlib.blake2b(piece, digest_size=16).digest()
                             key = place["anchor"] if k is None else int.from_bytes(name[:8], "little", signed=True)
-                            here = (int(ids[row]), place["start"] + (k or 0))
+                            here = (int(ids[row]), start + (k or 0))
                             known = seen.setdefault(name, here)
                             if known == here:
                                 rows.append((key, *here, n, piece))
@@ -156,12 +159,13 @@ def repeated_windows(docs: DataFrame, windows: Windows, search: Search, shard_by
     """
     totals = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     most = max(CROWDED, totals // 40_000_000)
-    first = F.array(F.struct("doc_id", "start", "size"))
+    first = F.array(F.struct("doc_id", "place"))
+    count = F.when(F.col("more").isNull(), 1).otherwise(F.size("more") + 1)
     places = (find_stretches(docs, windows)
-              .withColumn("total", F.sum("n").over(Window.partitionBy("anchor"))).where("total > 1")
-              .select("anchor", (F.col("total") >= most).alias("crowded"),
+              .withColumn("total", F.sum(count).over(Window.partitionBy("anchor"))).where("total > 1")
+              .select(F.when(F.col("total") < most, F.col("anchor")).alias("anchor"),
                       F.explode(F.when(F.col("more").isNull(), first).otherwise(F.concat(first, "more"))).alias("at"))
-              .groupBy("at.doc_id").agg(F.collect_set(F.struct("anchor", "at.start", "at.size", "crowded")).alias("places")))
+              .groupBy("at.doc_id").agg(F.collect_set(F.struct("anchor", "at.place")).alias("places")))
     pieces = cut_stretches(docs.join(places, "doc_id").select("doc_id", "text", "places").sortWithinPartitions("doc_id"), windows)
     shards = -(-totals // shard_bytes) or 1
 
@@ -181,7 +185,8 @@ def repeated_windows(docs: DataFrame, windows: Windows, search: Search, shard_by
                 out.append((np.full(len(edge) // 2, ids[row]), start[row] + edge[::2], edge[1::2] - edge[::2]))
         return pa.table([np.concatenate(x).astype(np.int64) for x in zip(*out)], ["doc_id", "start", "size"])
 
-    return (pieces.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInArrow(compare, "doc_id long, start long, size long")
+    pieces = pieces.select(F.pmod("key", F.lit(shards)).alias("shard"), "doc_id", "start", "size", "piece")
+    return (pieces.groupBy("shard").applyInArrow(compare, "doc_id long, start long, size long")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("found")))
 
 
