@@ -7,6 +7,9 @@ class-by-feature weight matrix (no intercept). The newest version is current.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +31,21 @@ def latest_models(registry: DataFrame) -> DataFrame:
             .select("target_id", "version", *[F.col(f"_m.{c}").alias(c) for c in others]))
 
 
-def load_model(registry: DataFrame, target_id: str):
-    """The saved ``pyspark.ml`` model of a target's current version (None without one)."""
-    from pyspark.ml.classification import LogisticRegressionModel
-    row = latest_models(registry.where(F.col("target_id") == target_id)).select("path").first()
-    return None if row is None else LogisticRegressionModel.load(row["path"])
+def with_saved_weights(registry: DataFrame, root: str = "") -> DataFrame:
+    """Registry rows with the weights of the models saved at their paths, relative ones under ``root``.
+
+    The driver loads one small matrix per row, so pass only the versions that are needed.
+    """
+    paths = [r["path"] for r in registry.select("path").distinct().collect()]
+    loaded = [(p, LogisticRegressionModel.load(os.path.join(root, p)).coefficientMatrix.toArray().tolist()) for p in paths]
+    weights = registry.sparkSession.createDataFrame(loaded, "path string, weights array<array<double>>")
+    return registry.drop("weights").join(weights, "path").select(*MODEL_COLS)
+
+
+def register(registry: DataFrame, published: DataFrame) -> DataFrame:
+    """The registry with ``published`` rows, which replace those of the same target and version."""
+    kept = registry.join(published.select("target_id", "version"), ["target_id", "version"], "left_anti")
+    return kept.select(*MODEL_COLS).unionByName(published.select(*MODEL_COLS))
 
 
 def version_history(registry: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 
 from roadflow.functions import scoring as SC
 from roadflow.functions import speed as S
+from roadflow.session import path_exists
 
 MAX_ITER = 100
 TOL = 1e-6
@@ -93,9 +94,13 @@ def holdout_accuracy(test: DataFrame, weights: list[list[float]]) -> float | Non
     return row["acc"]
 
 
-def passing(metrics: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
-    """Metrics rows whose holdout accuracy passes the publication gate."""
-    return metrics.where(F.col("accuracy") > min_accuracy)
+def add_versions(rows: DataFrame, path: str) -> None:
+    """Append the rows whose target and version are not at ``path`` yet, so that a repeated run adds none."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path).select("target_id", "version")
+        rows = rows.join(known, ["target_id", "version"], "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
 
 
 def train_targets(spark: SparkSession, examples: DataFrame, lists: DataFrame, root: str,
@@ -145,11 +150,9 @@ def train_targets(spark: SparkSession, examples: DataFrame, lists: DataFrame, ro
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, sorted(counts)))
 
-    metrics = spark.createDataFrame([m for m, _ in results], METRICS_SCHEMA)
-    metrics.write.mode("append").parquet(os.path.join(root, "metrics"))
+    add_versions(spark.createDataFrame([m for m, _ in results], METRICS_SCHEMA), os.path.join(root, "metrics"))
     registry_rows = [r for _, r in results if r is not None]
     if registry_rows:
-        spark.createDataFrame(registry_rows, REGISTRY_SCHEMA).write.mode("append").parquet(
-            os.path.join(root, "registry"))
+        add_versions(spark.createDataFrame(registry_rows, REGISTRY_SCHEMA), os.path.join(root, "registry"))
     return (spark.read.schema(METRICS_SCHEMA).parquet(os.path.join(root, "metrics"))
             .where(F.col("version") == F.lit(version)))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import split as SP
 from roadflow.operators import features as FT
+from roadflow.operators import models as MD
 from roadflow.operators import training as TR
-from roadflow.plans.common import history, prepare
-from roadflow.plans.feature_jobs import TRAIN_AS_OF, example_history, example_lines
-from roadflow.session import run_folder
+from roadflow.plans.common import history, merged_history, prepare
+from roadflow.plans.feature_jobs import TRAIN_AS_OF, example_history, example_lines, request_span
+from roadflow.session import path_exists, run_folder
 from roadflow.sources import sinks
 from roadflow.sources import tables as TB
 
@@ -81,3 +82,25 @@ def seeded_random_split_training(spark: SparkSession, data_dir: str, as_of: dt.d
     root = run_folder(spark, "train_random_split")
     return train_models(spark, example_history(spark, data_dir, start, end), TB.monitor_links(spark, data_dir), root,
                         as_of, start=start, end=end, export=False, split="random")
+
+
+def retrain_and_forecast(spark: SparkSession, data_dir: str, now: dt.datetime = FULL_HISTORY_VERSION) -> DataFrame:
+    """The whole model cycle: retrain the targets that are due, then answer all forecast requests.
+
+    Due are targets without a model, with one older than a day, or with a changed neighbour list.
+    They train on the last hour before ``now``. What passes the gate joins the registry as
+    ``models/<target>_<version>`` and answers the target's requests; other targets keep their model.
+    """
+    prepare(spark)
+    links, registry = TB.monitor_links(spark, data_dir), TB.model_versions(spark, data_dir)
+    due = FT.select_targets(links, MD.staleness(links, registry, now).where("retrain_due").select("target_id"))
+    start, end = FT.lookback_bounds(now)
+    root = run_folder(spark, "retrain")
+    train_models(spark, example_history(spark, data_dir, start, end), due, root, now, start=start, end=end)
+    if path_exists(spark, os.path.join(root, "registry")):
+        published = spark.read.schema(TR.REGISTRY_SCHEMA).parquet(os.path.join(root, "registry"))
+        published = published.withColumn("path", F.concat(F.lit("models/"), F.substring_index("path", "/", -1)))
+        registry = MD.register(registry, MD.with_saved_weights(published, root))
+    requests = MD.valid_requests(TB.forecast_requests(spark, data_dir)).select("request_id", "target_id", "bucket_start")
+    past = merged_history(spark, data_dir, *request_span(requests))
+    return MD.forecasts(requests, MD.latest_models(registry), past).drop("scores")

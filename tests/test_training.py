@@ -13,6 +13,7 @@ from roadflow.operators import features as FT
 from roadflow.operators import models as MD
 from roadflow.operators import training as TR
 from roadflow.functions import split as SP
+from roadflow.plans import forecast_jobs, training_jobs
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2020, 5, 12, 0, 0, tzinfo=UTC)
@@ -67,6 +68,30 @@ def test_learns_pattern_and_registers(spark, scratch_dir):
     assert native_pred == ours
 
 
+def test_repeated_run_adds_no_rows(spark, scratch_dir):
+    links = _links(spark)
+    ex = (FT.labelled_examples(_pattern(spark), links).select("target_id", "bucket_start", "features", "label")
+          .withColumn("is_train", F.minute("bucket_start") % 2 == 0))
+    for _ in range(2):
+        TR.train_targets(spark, ex, FT.ordered_lists(links), scratch_dir, dt.datetime(2020, 5, 12, 4, 0, tzinfo=UTC), 3, 60)
+    for name in ("metrics", "registry"):
+        assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == 1
+
+
+def test_retrained_models_answer_requests(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    new = {r.request_id: r for r in training_jobs.retrain_and_forecast(spark, folder).collect()}
+    old = {r.request_id: r for r in forecast_jobs.forecast_congestion(spark, folder).collect()}
+    due = {r.target_id for r in forecast_jobs.model_staleness(spark, folder).where("retrain_due").collect()}
+    retrained = {r.target_id for r in new.values() if (r.model_path or "").endswith("_20260306000000")}
+    assert set(new) == set(old) and retrained and retrained <= due
+    for request, row in new.items():
+        if row.target_id not in retrained:
+            assert row == old[request]
+        elif row.bucket_start is not None:
+            assert row.note == "ok" and row.model_path == f"models/{row.target_id}_20260306000000"
+
+
 def test_skips_targets_without_holdout(spark, scratch_dir):
     history, links = _pattern(spark), _links(spark)
     ex = (FT.labelled_examples(history, links).select("target_id", "bucket_start", "features", "label")
