@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import time as T
 from roadflow.operators import history as H
+from roadflow.operators import jams
 from roadflow.operators import legacy as LG
 from roadflow.plans.common import feed_buckets, history, legacy_buckets, merged_history, prepare
 from roadflow.session import run_folder
@@ -125,6 +126,11 @@ def daily_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.daily_episode_summary(H.congestion_episodes(history(spark, data_dir)))
 
 
+def jam_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each jam began, and how far and how long it spread over related monitors."""
+    return jams.jam_waves(H.congestion_episodes(history(spark, data_dir)), TB.monitor_links(spark, data_dir))
+
+
 def congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-flowing to congested turns between consecutive minutes of the feed's buckets."""
     return H.congestion_alerts(feed_buckets(spark, data_dir))

@@ -396,6 +396,31 @@ SELECT monitor_id, CAST(start_minute AS DATE) AS day, count(*) AS episodes,
        CAST(sum(minutes) AS BIGINT) AS congested_minutes, max(minutes) AS longest_minutes
 FROM episodes GROUP BY ALL"""
 
+JAM_WAVES = "WITH RECURSIVE " + _EPISODES + r""",
+known AS MATERIALIZED (SELECT monitor_id, start_minute, end_minute FROM episodes),
+related AS (
+  SELECT target_id AS a, neighbor_id AS b FROM monitor_links WHERE target_id <> neighbor_id
+  UNION SELECT neighbor_id, target_id FROM monitor_links WHERE target_id <> neighbor_id
+),
+sources AS MATERIALIZED (
+  SELECT e.monitor_id, e.start_minute, s.monitor_id AS source_id, s.start_minute AS source_minute
+  FROM known e JOIN related r ON r.a = e.monitor_id
+  JOIN known s ON s.monitor_id = r.b AND s.start_minute < e.start_minute
+              AND s.start_minute >= e.start_minute - INTERVAL 3 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY e.monitor_id, e.start_minute ORDER BY s.start_minute DESC, s.monitor_id) = 1
+),
+led AS (
+  SELECT monitor_id AS origin_id, start_minute AS origin_minute, monitor_id, start_minute, end_minute, 0 AS links
+  FROM known k ANTI JOIN sources s USING (monitor_id, start_minute)
+  UNION ALL
+  SELECT l.origin_id, l.origin_minute, k.monitor_id, k.start_minute, k.end_minute, l.links + 1
+  FROM led l JOIN sources s ON s.source_id = l.monitor_id AND s.source_minute = l.start_minute
+  JOIN known k ON k.monitor_id = s.monitor_id AND k.start_minute = s.start_minute
+)
+SELECT origin_id AS monitor_id, origin_minute AS start_minute, count(*) AS episodes,
+       count(DISTINCT led.monitor_id) AS monitors, max(end_minute) AS end_minute, max(links) AS longest_chain
+FROM led GROUP BY origin_id, origin_minute"""
+
 STREAM_CONGESTION_ALERTS = "WITH " + FEED_BUCKETS + r""",
 fc AS (SELECT *, speed_sum::DOUBLE / vehicle_count AS mean_speed,
               CAST(least(floor(speed_sum::DOUBLE / vehicle_count / 10), 6) AS INTEGER) AS speed_class
@@ -632,6 +657,7 @@ SQL = {
     "daily_episode_summary": DAILY_EPISODE_SUMMARY,
     "stream_congestion_alerts": STREAM_CONGESTION_ALERTS,
     "jam_lead_lag": JAM_LEAD_LAG,
+    "jam_waves": JAM_WAVES,
     "link_validation": LINK_VALIDATION,
     "neighbor_history": NEIGHBOR_HISTORY,
     "training_examples": TRAINING_EXAMPLES,
