@@ -81,6 +81,8 @@ def search(length: int):
             residue = suffixes % PERIOD
             for ahead in range(PERIOD):
                 some = suffixes[COVER[(residue + ahead) % PERIOD]]
+                if not len(some):  # a small bucket may have none at this distance
+                    continue
                 rank = ranks[some + ahead]
                 order = np.argsort(rank)
                 some, rank = some[order], rank[order]

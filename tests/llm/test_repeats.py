@@ -65,3 +65,19 @@ def test_strings(make_docs, monkeypatch, crowded):
 def test_empty_table(make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
     assert remove_repeated_strings(make_docs([])).count() == 0
+
+
+def test_search_with_small_buckets(monkeypatch):
+    import random
+
+    from roadflow.llm import substring_dedup
+
+    monkeypatch.setattr(substring_dedup, "BUCKET", 64)
+    rng, seen = random.Random(5), set()
+    texts = ["".join(rng.choices("abcdz", [9, 9, 1, 1, 1], k=60)).encode() for _ in range(30)]
+    pieces = [rng.choice(texts)[rng.randrange(20):] for _ in range(60)]
+    for piece, found in zip(pieces, substring_dedup.search(20)(pieces)):
+        for start, again in enumerate(found):
+            window = piece[start:start + 20]
+            assert again == (window in seen)
+            seen.add(window)
