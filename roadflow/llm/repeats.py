@@ -9,7 +9,7 @@ are sent to shards by anchor, and a search that each operator supplies compares
 - Equal stretches of one task are sent once, and those of one shard are searched once; the later
   ones repeat as a whole.
 - Anchors that hold more than a millionth of all stretches would fill a shard. Their windows
-  are sent one by one, by their whole content.
+  are sent one by one, by their whole content (of words, without the white space between them).
 """
 
 from __future__ import annotations
@@ -131,6 +131,8 @@ def cut_stretches(placed: DataFrame, windows: Windows) -> DataFrame:
                         for k in split:
                             a, n = (at, size) if k is None else (at + k, 1)
                             piece = text[begin[a]:end[a + n + windows.length - 2]]
+                            if windows.words:  # equal words are equal text, however they are spaced
+                                piece = b" ".join(piece.split())
                             name = hashlib.blake2b(piece, digest_size=16).digest()
                             key = place["anchor"] if k is None else int.from_bytes(name[:8], "little", signed=True)
                             here = (int(ids[row]), start + (k or 0))

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from roadflow.llm import repeats
+from roadflow.llm import passage_dedup, repeats
 from roadflow.llm.passage_dedup import remove_repeated_passages
 from roadflow.llm.substring_dedup import remove_repeated_strings
 
@@ -49,6 +49,19 @@ def test_passages(make_docs, monkeypatch, crowded):
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_sha256"]) == want, i
 
 
+@pytest.mark.parametrize("crowded", [2_000, 3])
+def test_passages_that_differ_in_white_space(make_docs, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(passage_dedup, "SHARD_BYTES", 500)
+    words = [f"w{i}" for i in range(30)]
+    rows = []
+    for i, space in enumerate([" ", "\n", "  ", "\t", " \r\n", "\x0b", "\x0c "] * 2):
+        wrapped = words[:i + 5] + [space + words[i + 5]] + words[i + 6:]
+        rows.append((i, f"only{i} " + (space if i < 7 else " ").join(wrapped), None, None))
+    got = {r["doc_id"]: (r["n_removed"], r["kept_text"]) for r in remove_repeated_passages(make_docs(rows)).collect()}
+    assert got == {0: (0, " ".join(["only0", *words]))} | {i: (30, f"only{i}") for i in range(1, 14)}
+
+
 @pytest.mark.parametrize("crowded", [2_000, 3])
 def test_strings(make_docs, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
