@@ -3,7 +3,8 @@
 The model is an interpolated modified Kneser-Ney model over four-byte grams. Documents are
 dealt into blocks of bounded size. Each block names its distinct grams; their counts in trusted
 text are summed and turned into probabilities in shards, joined back to the blocks that need
-them, and give each document's bits per byte. Limits come from quantiles of each language.
+them, and give each document's bits per byte. Limits come from quantiles of each language and
+are wider for short texts, whose bits per byte vary more by chance.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from roadflow.llm.language_id import START
 from roadflow.llm.texts import byte_grams, text_chunks
 
 BLOCK_BYTES = 16 << 20
+# Text length at which chance and real differences between texts spread bits per byte equally.
+CHANCE_BYTES = 2_000
 
 
 def needed_grams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
@@ -47,21 +50,23 @@ def gram_bits(shard: pa.Table) -> pa.Table:
 
 
 def score_block(docs: pa.Table, model: pa.Table) -> pa.Table:
-    """Bits per byte of a block's documents; null for those without text."""
+    """Length and bits per byte of a block's documents; null bits for those without text."""
     known = model["gram"].to_numpy()
     order = np.argsort(known)
     known, bits = known[order], model["bits"].to_numpy()[order]
-    out = []
+    out, sizes = [], []
     for _, _, data, ends in text_chunks(docs["text"].combine_chunks() if docs.num_rows else pa.array([], pa.string())):
         grams, first = byte_grams(data, ends)
         sums = np.r_[0, np.cumsum(bits[np.searchsorted(known, grams)])] if len(grams) else np.zeros(1)
-        out.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1))
-    bits = np.concatenate(out) if out else np.zeros(0)
-    return pa.table({"doc_id": docs["doc_id"], "lang": docs["lang"], "bits": pa.array(bits, mask=bits == 0)})
+        sizes.append(np.maximum(np.diff(first), 1))
+        out.append((sums[first[1:]] - sums[first[:-1]]) / sizes[-1])
+    bits, size = (np.concatenate(x) if x else np.zeros(0) for x in (out, sizes))
+    return pa.table({"doc_id": docs["doc_id"], "lang": docs["lang"], "size": size.astype(np.int64),
+                     "bits": pa.array(bits, mask=bits == 0)})
 
 
 def document_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, bits`` of ``doc_id, text, lang`` rows under a model of the ``trusted`` ids' texts."""
+    """``doc_id, lang, size, bits`` of ``doc_id, text, lang`` rows under a model of the ``trusted`` ids' texts."""
     size = docs.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // BLOCK_BYTES) or 1)).alias("block")
     placed = docs.select(block, "doc_id", F.concat(F.lit(START), text_of("text")).alias("text"), "lang").groupBy("block")
@@ -71,26 +76,28 @@ def document_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
              .groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit(255)).alias("shard"))
              .applyInArrow(gram_bits, "gram long, bits double"))
     wanted = needed.select("block", "gram").join(model, "gram")
-    return placed.cogroup(wanted.groupBy("block")).applyInArrow(score_block, "doc_id long, lang string, bits double")
+    return placed.cogroup(wanted.groupBy("block")).applyInArrow(score_block, "doc_id long, lang string, size long, bits double")
 
 
-def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: float = 3.0,
+def rate_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: float = 2.0,
                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Rate every document by its perplexity under a model of trusted text.
 
     Trusted are documents whose label says quality 1 and not toxic. Returns ``doc_id, lang,
-    perplexity, limit, accepted`` per input row; perplexity is per byte. A language's limit lies
-    above the ``quantile`` of its trusted documents by ``margin`` times that quantile's distance
-    from the median (in bits). Documents without text have no perplexity and are accepted, as are
+    perplexity, limit, accepted`` per input row; perplexity is per byte. Distances from the median
+    of a language's trusted documents (in bits) are measured in the spread usual for a text's
+    length. The limit lies above their ``quantile`` by ``margin`` times that quantile. Documents without text have no perplexity and are accepted, as are
     those of a language without trusted documents. Null is a language of its own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col(id_col).cast("long").alias("doc_id")).distinct()
-    scores = saved(document_bits(rows, trusted))
-    usual = (scores.join(trusted, "doc_id").groupBy("lang")
-             .agg(F.percentile_approx("bits", F.lit(quantile)).alias("high"), F.percentile_approx("bits", F.lit(0.5)).alias("middle"))
-             .select(F.col("lang").alias("of"), (F.col("high") + margin * (F.col("high") - F.col("middle"))).alias("most")))
+    scores = saved(document_bits(rows, trusted)).withColumn("spread", F.sqrt(1 + CHANCE_BYTES / F.col("size")))
+    known = scores.join(trusted, "doc_id")
+    middle = known.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("bits", F.lit(0.5)).alias("middle"))
+    usual = (known.join(middle, F.col("lang").eqNullSafe(F.col("of"))).groupBy("of", "middle")
+             .agg(F.percentile_approx((F.col("bits") - F.col("middle")) / F.col("spread"), F.lit(quantile)).alias("high")))
     return (scores.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left")
+            .withColumn("most", F.col("middle") + (1 + margin) * F.col("high") * F.col("spread"))
             .select("doc_id", "lang", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.pow(F.lit(2.0), "most").alias("limit"),
                     F.coalesce(F.col("bits") <= F.col("most"), F.lit(True)).alias("accepted")))
 

@@ -63,3 +63,16 @@ def test_quality_keeps_clean_text(spark, make_docs):
     assert kept.columns == docs.columns and kept.count() == 203
     assert rate_quality(make_docs([]), labels).count() == 0
     assert all(r["accepted"] for r in rate_quality(docs, labels.where("false")).collect())
+
+
+def test_short_texts_do_not_loosen_the_limit_of_long_ones(spark, make_docs):
+    """Made-up junk: every third word is spelled backwards."""
+    rng = random.Random(6)
+    rows = [(i, words(rng, "aa", 200), "aa", "s") for i in range(300)]
+    short = [(300 + i, rng.choice(["Kalo.", "Mi!", "Tek ra?", "Lo."]), "aa", "s") for i in range(12)]
+    junk = [(400 + i, " ".join(w if n % 3 else w[::-1] for n, w in enumerate(words(rng, "aa", 200).split())), "aa", "s")
+            for i in range(10)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(312)], "doc_id long, quality int, toxic int")
+    got = {r["doc_id"]: r["accepted"] for r in rate_quality(make_docs(rows + short + junk), labels).collect()}
+    assert all(got[i] for i in range(312))
+    assert not any(got[i] for i in range(400, 410))
