@@ -46,6 +46,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    keep = exact_groups(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(keep.distinct(), id_col, "left_semi")
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Of rows that repeat both id and text, one stays. A null id is an id like any other.
+    """
+    keep = exact_groups(docs, id_col, text_col).where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    # a struct is never null itself, so keys with a null id match too
+    rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), sha256(text_of(text_col)).alias("text_sha256")).alias("key"),
+                       F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(keep.distinct(), "key", "left_semi").select("row.*")

@@ -78,8 +78,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def mixed_rows(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, with all its columns."""
-    times = mix_sources(docs, id_col=id_col, **options).where("copies > 0").select("doc_id", "copies")
-    times = times.select(F.col("doc_id").alias(id_col), F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
-    return docs.join(times.drop("copy_no"), id_col).select(*docs.columns)
+def mixed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               **options) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` says, with all its columns.
+
+    Rows that agree in id, source and size take the numbers of copies found for them in turn.
+    """
+    found = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    times = (found.groupBy(F.struct("doc_id", "source", "size").alias("key"))
+             .agg(F.sort_array(F.collect_list("copies")).alias("copies")).where("array_max(copies) > 0"))
+    # a struct is never null itself, so keys with a null id or source match too
+    key = F.struct(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(times, "key")
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return (rows.select("row", F.get("copies", turn - 1).alias("copies")).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*"))

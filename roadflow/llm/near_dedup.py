@@ -159,6 +159,9 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: int = 85, id_col: st
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: int = 85, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: one document of each group, with all columns."""
-    keep = near_copies(docs, words, threshold, id_col, text_col).where("kept")
-    return docs.join(keep.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi")
+    """The rows of ``docs`` that stay: one document of each group, with all columns.
+
+    Rows without an id stay, as no group can name them.
+    """
+    gone = near_copies(docs, words, threshold, id_col, text_col).where("not kept")
+    return docs.join(gone.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(*docs.columns)

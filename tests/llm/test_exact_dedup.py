@@ -33,5 +33,12 @@ def test_drop_copies_keeps_whole_rows(make_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, e in expected(TEXTS).items() if e[2]}
 
 
+def test_drop_copies_with_repeated_and_missing_ids(make_docs):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (3, None), (3, ""), (None, "c"), (None, "c"), (None, "d"), (None, "a")]
+    kept = drop_copies(make_docs([(i, t, "en", None) for i, t in rows]))
+    assert sorted(((r.doc_id, r.text or "") for r in kept.collect()), key=str) == [
+        (1, "a"), (2, "b"), (3, ""), (None, "c"), (None, "d")]
+
+
 def test_empty_table(make_docs):
     assert exact_groups(make_docs([])).count() == 0

@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
-from roadflow.llm.mixture import mix_sources
+from roadflow.llm.mixture import mix_sources, mixed_rows
 
 
 def water_level(sizes, weights, most):
@@ -46,6 +47,19 @@ def test_targets_and_taken_words(make_docs):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, mix_sources(docs.repartition(5)).collect()), key=str)
 
 
+def test_rows_enter_the_mix_as_often_as_decided(make_docs):
+    rows = [(i // 2, "w " * (i % 7 + 1), "en", "ab"[i % 3 > 0]) for i in range(60)]
+    rows += [(100, "same text", "en", "b")] * 5 + [(None, "no id", "en", "a"), (None, "no id or source", "en", None)]
+    docs = make_docs(rows)
+    want = Counter()
+    for r in mix_sources(docs).collect():
+        want[r["doc_id"], r["source"], r["size"]] += r["copies"]
+    mixed = mixed_rows(docs)
+    assert mixed.columns == docs.columns
+    got = Counter((r["doc_id"], r["source"], len(r["text"].split())) for r in mixed.collect())
+    assert got == +want and any(i is None for i, _, _ in got)
+
+
 def test_empty_table_and_empty_texts(make_docs):
     assert mix_sources(make_docs([])).count() == 0
     assert [r["taken"] for r in mix_sources(make_docs([(1, None, None, None), (2, "", None, "a")])).collect()] == [0, 0]

@@ -8,7 +8,7 @@ import pytest
 
 from roadflow.llm import near_dedup
 from roadflow.llm.components import components
-from roadflow.llm.near_dedup import near_copies, superminhash
+from roadflow.llm.near_dedup import drop_near_copies, near_copies, superminhash
 
 
 def shingles(text):
@@ -61,5 +61,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
+def test_rows_without_an_id_stay(make_docs):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = make_docs([(1, text, "en", None), (2, text + " end", "en", None), (None, "other words", "en", None), (None, None, "en", None)])
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.where("text is not null").collect()) == [("1", text), ("None", "other words")]
+    assert kept.count() == 3
+
+
 def test_empty_table(make_docs):
     assert near_copies(make_docs([])).count() == 0
