@@ -1,13 +1,14 @@
-"""Encoding text into SentencePiece ids, and decoding them, with a weighted finite-state transducer.
+"""Encoding text into SentencePiece ids, and decoding them, with a finite-state transducer.
 
 The transducer is compiled from a model's normaliser, its pieces and its byte fallback. It is
-composed with each input, whose states are then positions in the text, and the path of least
-total weight (the shortest path in the tropical semiring) gives the ids.
+composed with each input, whose states are then positions in the text, and a path gives the ids.
 
-- Unigram models: an arc weighs the negative log probability of its piece.
+- Unigram models: an arc weighs the negative log probability of its piece. The path of least
+  total weight is taken (the shortest path in the tropical semiring).
 - BPE models: a state also holds the piece that led to it, and an arc exists only where
   merging the two pieces' text gives back just these two pieces. Exactly the path that merging
-  the whole text would give has such arcs throughout.
+  the whole text would give has such arcs throughout. As there is no other to weigh it against,
+  it is found by a search without weights.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ class Transducer(dict):
         return out[::-1]
 
     def path(self, part: str) -> tuple[int, ...]:
-        """Ids along the lightest path through ``part``."""
+        """Ids along the model's path through ``part``."""
         ids, spell = self.ids, self.model.byte_ids
         found = self.merged_path(part) if self.model.merges else self.likely_path(part)
         return tuple(chain.from_iterable(
