@@ -8,9 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadflow.llm import (embedding_dedup, exact_dedup, language_id, mixture, near_dedup, passage_dedup, pieces, quality,
-                          sharding, substring_dedup)
+from roadflow.llm import (embedding_dedup, exact_dedup, fill_in_middle, language_id, mixture, near_dedup, passage_dedup, pieces,
+                          quality, sharding, substring_dedup, word_pieces)
 from roadflow.llm.common import read_table
 
 
@@ -66,3 +67,21 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of each document under a model of trusted text, and whether it is accepted."""
     return quality.rate_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's word-based BPE ids and of the text they decode to.
+
+    The file ``word_bpe_49k.json`` is read from the folder in TOKENIZER_DIR.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return (word_pieces.encode_words(read_table(spark, data_dir, "documents"), model)
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def middles_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document with its middle put last, and of the text restored from that."""
+    return (fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256")))
