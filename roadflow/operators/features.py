@@ -31,8 +31,7 @@ def slot_count(lags: int = LAGS, neighbors: int = NEIGHBORS) -> int:
 def neighbor_history(history: DataFrame, lists: DataFrame) -> DataFrame:
     """Every list row (target, position, neighbour) paired with the neighbour's history rows.
 
-    The list side is broadcast after a size check, so a busy neighbour's rows are not
-    shuffled onto one task by the join.
+    Spark broadcasts the lists when they are small, and splits a busy neighbour's rows otherwise.
     """
     entries = lists.select("target_id", "position", "neighbor_id")
     return (history.join(entries, history["monitor_id"] == entries["neighbor_id"])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,12 +33,17 @@ def latest_models(registry: DataFrame) -> DataFrame:
 def with_saved_weights(registry: DataFrame, root: str = "") -> DataFrame:
     """Registry rows with the weights of the models saved at their paths, relative ones under ``root``.
 
-    The driver loads one small matrix per row, so pass only the versions that are needed.
+    Tasks read the models; the driver only names their folders, so pass only the versions that are needed.
     """
-    paths = [r["path"] for r in registry.select("path").distinct().collect()]
-    loaded = [(p, LogisticRegressionModel.load(os.path.join(root, p)).coefficientMatrix.toArray().tolist()) for p in paths]
-    weights = registry.sparkSession.createDataFrame(loaded, "path string, weights array<array<double>>")
-    return registry.drop("weights").join(weights, "path").select(*MODEL_COLS)
+    spark = registry.sparkSession
+    folders = [os.path.join(root, r["path"], "data") for r in registry.select("path").distinct().collect()]
+    if not folders:
+        return registry.select(*MODEL_COLS)
+    rows = F.udf(lambda matrix: matrix.toArray().tolist(), "array<array<double>>")
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/data/[^/]*$", 1)
+    saved = spark.read.parquet(*folders).select(F.url_decode(name).alias("_name"), rows("coefficientMatrix").alias("weights"))
+    return (registry.drop("weights").withColumn("_name", F.substring_index("path", "/", -1))
+            .join(saved, "_name").select(*MODEL_COLS))
 
 
 def register(registry: DataFrame, published: DataFrame) -> DataFrame:
@@ -96,21 +100,19 @@ def forecasts(requests: DataFrame, models: DataFrame, history: DataFrame,
 
     ``requests`` has request_id, target_id, bucket_start (null = bad minute); ``models``
     has the model for each request keyed by ``model_key`` (default: target_id) with
-    path, neighbors and weights. Features come from the model's own neighbour list.
+    path, neighbors, lags and weights. Features come from the model's own neighbour list and lags.
     Columns: request_id, target_id, bucket_start, model_path, predicted_class, status,
     note, scores.
     """
     key = model_key or ["target_id"]
-    m = models.select(*key, F.col("path").alias("model_path"), "neighbors", "weights")
+    m = models.select(*key, F.col("path").alias("model_path"), "neighbors", "lags", "weights")
     joined = requests.join(m, key, "left")
     note = (F.when(F.col("bucket_start").isNull(), F.lit(BAD_MINUTE))
             .when(F.col("model_path").isNull(), F.lit(NO_MODEL)).otherwise(F.lit(OK)))
     joined = joined.withColumn("note", note)
     ok = joined.where(F.col("note") == OK)
-    lists = ok.select(F.col("request_id").alias("_rid"), "target_id",
-                      F.posexplode("neighbors").alias("position", "neighbor_id"))
-    points = ok.select(F.col("request_id").alias("_rid"), "target_id", "bucket_start")
-    feats = _request_features(points, lists, history)
+    slots = models.select(F.max(F.col("lags") * F.size("neighbors"))).first()[0] or 0
+    feats = _request_features(ok.select(F.col("request_id").alias("_rid"), "bucket_start", "neighbors", "lags"), history, slots)
     scored = score(ok.join(feats.select("_rid", "features"), ok["request_id"] == feats["_rid"], "left")
                    .drop("_rid"))
     answered = scored.select("request_id", "target_id", "bucket_start", "model_path", "predicted_class",
@@ -122,20 +124,19 @@ def forecasts(requests: DataFrame, models: DataFrame, history: DataFrame,
     return answered.unionByName(rejected)
 
 
-def _request_features(points: DataFrame, lists: DataFrame, history: DataFrame) -> DataFrame:
-    """Per-request lists (each request may use its own model's list) -> feature vectors."""
-    k = F.explode(F.sequence(F.lit(1), F.lit(FT.LAGS))).alias("_k")
-    lookups = (points.join(lists.where((F.col("position") >= 0) & (F.col("position") < FT.NEIGHBORS)),
-                           ["_rid", "target_id"])
-               .select("_rid", "bucket_start", "position", "neighbor_id", k)
-               .withColumn("_slot", (FT.LAGS - F.col("_k")) * FT.NEIGHBORS + F.col("position"))
-               .withColumn("_at", T.shift_minutes("bucket_start", -F.col("_k"))))
+def _request_features(points: DataFrame, history: DataFrame, slots: int) -> DataFrame:
+    """Feature vectors of requests, each with its own model's ``neighbors`` and ``lags``; none needs more than ``slots``."""
+    width = F.size("neighbors")
+    lookups = (points.select("*", F.posexplode("neighbors").alias("_position", "neighbor_id"))
+               .select("*", F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("_k"))
+               .select("_rid", "neighbor_id", ((F.col("lags") - F.col("_k")) * width + F.col("_position")).alias("_slot"),
+                       T.shift_minutes("bucket_start", -F.col("_k")).alias("_at")))
     hist = history.select(F.col("monitor_id").alias("neighbor_id"), F.col("bucket_start").alias("_at"),
                           S.mean_speed().alias("mean_speed"))
     grouped = (lookups.join(hist, ["neighbor_id", "_at"], "left")
-               .groupBy("_rid").agg(*FT.slot_aggregates(FT.LAGS, FT.NEIGHBORS)))
-    full = points.select("_rid").join(grouped, "_rid", "left")
-    return FT.assemble_features(full, FT.LAGS, FT.NEIGHBORS, S.FILL_SPEED)
+               .groupBy("_rid").agg(*FT.slot_aggregates(1, slots)))
+    full = points.select("_rid", (F.col("lags") * width).alias("_n")).join(grouped, "_rid", "left")
+    return FT.assemble_features(full, 1, slots, S.FILL_SPEED).withColumn("features", F.slice("features", 1, F.col("_n")))
 
 
 def models_as_of(points: DataFrame, registry: DataFrame, time_col: str = "bucket_start") -> DataFrame:

@@ -1,37 +1,31 @@
-"""Per-target training of speed-class models with ``pyspark.ml``.
-
-Each target gets its own multinomial logistic regression of the speed class (0..6) on
-the 15 lagged features, with no intercept and no regularisation (L-BFGS, feature
-standardisation, at most 100 iterations, tolerance 1e-6). A model is published -- saved
-under ``<root>/models/<target>_<yyyyMMddHHmmss>`` and appended to the registry -- only
-when its holdout accuracy passes the gate; otherwise the previous version stays current.
-
-Holdout accuracy is computed with the same weight-matrix scorer that answers forecasts,
-so the registry's accuracy can always be recomputed from its weights. Each fit is a
-distributed Spark job over the target's examples; fits of different targets run
-concurrently from a small thread pool, and the driver only ever holds weights and
-per-target counts.
+"""Training of speed-class models for any number of targets.
+
+Each target gets its own multinomial logistic regression of the speed class (0..6) on its lagged
+features, with no intercept and no regularisation. A model is published -- saved under
+``<root>/models/<target>_<yyyyMMddHHmmss>`` and appended to the registry -- only when its holdout
+accuracy passes the gate; otherwise the previous version stays current.
+
+All targets are fitted, scored and saved in the same few jobs (see ``operators.fitting``). Holdout
+accuracy comes from the weight-matrix scorer that answers forecasts, so it can always be recomputed
+from the registry's weights.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 from roadflow.functions import scoring as SC
 from roadflow.functions import speed as S
+from roadflow.operators.fitting import fit_models
 from roadflow.session import path_exists
+from roadflow.sources import sinks
 
-MAX_ITER = 100
-TOL = 1e-6
 MIN_ACCURACY = 0.0
 
 METRICS_SCHEMA = StructType([
@@ -44,14 +38,6 @@ METRICS_SCHEMA = StructType([
     StructField("note", StringType()),
 ])
 
-STAGED_SCHEMA = StructType([
-    StructField("bucket_start", TimestampType()),
-    StructField("features", ArrayType(DoubleType())),
-    StructField("label", IntegerType()),
-    StructField("is_train", BooleanType()),
-    StructField("target_id", StringType()),
-])
-
 REGISTRY_SCHEMA = StructType([
     StructField("target_id", StringType()),
     StructField("version", TimestampType()),
@@ -64,34 +50,23 @@ REGISTRY_SCHEMA = StructType([
 ])
 
 
-def model_name(target_id: str, version: dt.datetime) -> str:
+def model_name(target_id: str | Column, version: dt.datetime) -> Column:
     """``<target_id>_<yyyyMMddHHmmss>``."""
-    return f"{target_id}_{version.strftime('%Y%m%d%H%M%S')}"
-
+    return F.concat(F.col(target_id) if isinstance(target_id, str) else target_id, F.lit(version.strftime("_%Y%m%d%H%M%S")))
 
-def _labelled(df: DataFrame, classes: int) -> DataFrame:
-    meta = {"ml_attr": {"type": "nominal", "num_vals": classes, "name": "label"}}
-    return df.select(array_to_vector("features").alias("features"),
-                     F.col("label").cast("double").alias("label", metadata=meta))
 
+def count_correct(test: DataFrame, fitted: DataFrame, key: list[str], *more: Column) -> DataFrame:
+    """``key, n_test, correct, status_correct`` of the rows of ``test`` under the weights of their key.
 
-def fit_weights(train: DataFrame, classes: int = S.CLASSES, max_iter: int = MAX_ITER,
-                tol: float = TOL) -> tuple[list[list[float]], object]:
-    """Fit one multinomial model; returns (classes x features weights, the ml model)."""
-    lr = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
-                            maxIter=max_iter, tol=tol, standardization=True)
-    model = lr.fit(_labelled(train, classes))
-    matrix = model.coefficientMatrix.toArray()
-    return [[float(v) for v in row] for row in matrix], model
+    ``more`` are further aggregates over these rows, whose predicted class is ``_class``.
 
-
-def holdout_accuracy(test: DataFrame, weights: list[list[float]]) -> float | None:
-    """Share of holdout rows whose weight-matrix prediction equals the label."""
-    w = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in weights])
-    scored = test.select((SC.predicted_class(SC.class_scores(w, F.col("features"))) == F.col("label"))
-                         .cast("double").alias("hit"))
-    row = scored.agg(F.avg("hit").alias("acc")).collect()[0]
-    return row["acc"]
+    ``correct`` counts rows whose predicted class is the label, ``status_correct`` those whose predicted and
+    true status agree. Both are null for keys without weights.
+    """
+    scored = test.join(fitted, key, "left").withColumn("_class", SC.predicted_class(SC.class_scores("weights", "features")))
+    return scored.groupBy(*key).agg(
+        F.count("*").alias("n_test"), F.sum((F.col("_class") == F.col("label")).cast("long")).alias("correct"),
+        F.sum((S.status("_class") == S.status("label")).cast("long")).alias("status_correct"), *more)
 
 
 def add_versions(rows: DataFrame, path: str) -> None:
@@ -105,54 +80,48 @@ def add_versions(rows: DataFrame, path: str) -> None:
 
 def train_targets(spark: SparkSession, examples: DataFrame, lists: DataFrame, root: str,
                   version: dt.datetime, lags: int, width_seconds: int, split_col: str = "is_train",
-                  min_accuracy: float = MIN_ACCURACY, parallelism: int = 8,
-                  classes: int = S.CLASSES) -> DataFrame:
+                  min_accuracy: float = MIN_ACCURACY, classes: int = S.CLASSES) -> DataFrame:
     """Train, evaluate, gate, save and register one model per target.
 
-    ``examples`` has target_id, bucket_start, features, label and the boolean
-    ``split_col``; it is written once under ``root`` so every fit reads the same rows
-    from storage instead of recomputing the lineage. ``lists`` maps each target to the
-    neighbour list its features were built from. Metrics are appended to
-    ``<root>/metrics`` and published models to ``<root>/registry``; the metrics of this
-    run are returned.
+    ``examples`` has target_id, bucket_start, features, label and the boolean ``split_col``; it is
+    written once under ``root``, and all fits read it from there. ``lists`` maps each target to the
+    neighbour list its features were built from. Metrics are appended to ``<root>/metrics`` and
+    published models to ``<root>/registry``; the metrics of this run are returned.
     """
-    staged_path = os.path.join(root, "staged_examples", version.strftime("%Y%m%d%H%M%S"))
+    stamp = version.strftime("%Y%m%d%H%M%S")
+    staged_path, fitted_path = (os.path.join(root, name, stamp) for name in ("staged_examples", "fitted_models"))
     (examples.select("target_id", "bucket_start", "features", "label", F.col(split_col).alias("is_train"))
-     .write.mode("overwrite").partitionBy("target_id").parquet(staged_path))
-    # an explicit schema keeps ids such as "0005" as text when read back from partition folders
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
-
-    counts = {r["target_id"]: (int(r["n_train"]), int(r["n_test"])) for r in
-              staged.groupBy("target_id").agg(
-                  F.count(F.when(F.col("is_train"), True)).alias("n_train"),
-                  F.count(F.when(~F.col("is_train"), True)).alias("n_test")).collect()}
-    # one short list per target, like the counts above
-    neighbor_lists = {r["target_id"]: list(r["neighbors"]) for r in lists.collect()}
-
-    def run(target: str):
-        n_train, n_test = counts[target]
-        if n_train == 0:
-            return (target, version, n_train, n_test, None, False, "no_train"), None
-        if n_test == 0:
-            return (target, version, n_train, n_test, None, False, "no_test"), None
-        rows = staged.where(F.col("target_id") == target)
-        weights, model = fit_weights(rows.where(F.col("is_train")), classes)
-        acc = holdout_accuracy(rows.where(~F.col("is_train")), weights)
-        published = acc is not None and acc > min_accuracy
-        reg = None
-        if published:
-            path = os.path.join(root, "models", model_name(target, version))
-            model.write().overwrite().save(path)
-            reg = (target, version, path, float(acc), neighbor_lists.get(target, []), lags, width_seconds,
-                   weights)
-        return (target, version, n_train, n_test, acc, published, "ok" if published else "gate"), reg
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, sorted(counts)))
-
-    add_versions(spark.createDataFrame([m for m, _ in results], METRICS_SCHEMA), os.path.join(root, "metrics"))
-    registry_rows = [r for _, r in results if r is not None]
-    if registry_rows:
-        add_versions(spark.createDataFrame(registry_rows, REGISTRY_SCHEMA), os.path.join(root, "registry"))
-    return (spark.read.schema(METRICS_SCHEMA).parquet(os.path.join(root, "metrics"))
-            .where(F.col("version") == F.lit(version)))
+     .write.mode("overwrite").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    counts = staged.groupBy("target_id").agg(F.count(F.when(F.col("is_train"), True)).alias("n_train"),
+                                             F.count(F.when(~F.col("is_train"), True)).alias("n_test"))
+    complete = counts.where("n_train > 0 and n_test > 0").select("target_id")
+    train = staged.where("is_train").join(complete, "target_id", "left_semi")
+    fit_models(train, ["target_id"], classes).write.mode("overwrite").parquet(fitted_path)
+    fitted = spark.read.parquet(fitted_path)
+    hits = count_correct(staged.where("not is_train"), fitted, ["target_id"])
+    accuracy = F.col("correct") / F.col("n_test")
+    note = (F.when(F.col("n_train") == 0, "no_train").when(F.col("n_test") == 0, "no_test")
+            .when(F.col("accuracy") > min_accuracy, "ok").otherwise("gate"))
+    metrics = (counts.join(hits.select("target_id", accuracy.alias("accuracy")), "target_id", "left")
+               .withColumn("note", note)
+               .select("target_id", F.lit(version).alias("version"), "n_train", "n_test", "accuracy",
+                       (F.col("note") == "ok").alias("published"), "note"))
+    add_versions(metrics, os.path.join(root, "metrics"))
+    metrics = (spark.read.schema(METRICS_SCHEMA).parquet(os.path.join(root, "metrics"))
+               .where(F.col("version") == F.lit(version)))
+    publish(metrics.where("published").join(fitted, "target_id").join(lists, "target_id", "left")
+            .select("target_id", "version", "accuracy", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors"),
+                    F.lit(lags).alias("lags"), "weights"), root, version, width_seconds)
+    return metrics
+
+
+def publish(models: DataFrame, root: str, version: dt.datetime, width_seconds: int) -> None:
+    """Save models (``target_id, version, accuracy, neighbors, lags, weights``) under ``root`` and register them there."""
+    if models.isEmpty():
+        return
+    named = models.withColumn("name", model_name("target_id", version))
+    sinks.save_models(named.select("name", "weights"), os.path.join(root, "models"))
+    add_versions(named.withColumn("path", F.concat(F.lit(os.path.join(root, "models", "")), "name"))
+                 .withColumn("width_seconds", F.lit(width_seconds)).select(*REGISTRY_SCHEMA.fieldNames()),
+                 os.path.join(root, "registry"))
