@@ -42,6 +42,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(((s - F.pmod(s, F.lit(DAY))) / DAY).cast("int"))
 
 
+def epoch_hour(ts) -> Column:
+    """The whole hours from 1970-01-01 00:00 UTC to an instant."""
+    return F.floor(epoch_seconds(ts) / HOUR)
+
+
 def utc_hour(ts) -> Column:
     return (F.pmod(epoch_seconds(ts), F.lit(DAY)) / HOUR).cast("int")
 
