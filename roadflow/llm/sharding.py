@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.common import saved, text_of
-from roadflow.session import run_folder
+from roadflow.session import path_exists, run_folder
 
 SLOTS = 4096
 MAP_SCHEMA = "virtual_slot int, shard int"
@@ -52,6 +52,20 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/version={version}")
 
 
+def newest_map(spark: SparkSession, folder: str, shards: int) -> tuple[int, list[int]]:
+    """The newest version of the map and its shards by slot; version 1, which deals slots in turn, if there is none.
+
+    Slots of shards that are no longer wanted are dealt anew.
+    """
+    if not path_exists(spark, folder):
+        dealt = [slot % shards for slot in range(SLOTS)]
+        write_map(spark, folder, 1, dealt)
+        return 1, dealt
+    version = spark.read.parquet(folder).select(F.max("version")).first()[0]
+    known = dict(map(tuple, read_map(spark, folder, version).collect()))
+    return version, [known[slot] if known[slot] < shards else slot % shards for slot in range(SLOTS)]
+
+
 def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None = None, lanes: int = 16,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every document into one of ``shards`` shards of nearly equal bytes.
@@ -59,11 +73,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None =
     Returns ``doc_id, size, text_crc32, law, shard, slot, grown_shard, virtual_slot,
     map_version``. ``size`` is the text's UTF-8 bytes plus 1 (null text: 1), ``slot`` the row's
     place in its shard, counted from 0 without gaps, and ``law`` is ``bytes``. Equal texts share
-    a virtual slot and so a shard, unless their group alone outweighs most of a shard: such a
+    a virtual slot and so a shard, unless their group alone outweighs a whole shard: such a
     group is spread by id. ``grown_shard`` is null, as it belongs to another law.
 
-    Version 1 of the map deals slots in turn; version 2 is version 1 edited for balance. Both
-    are written to ``map_folder``, by default a new folder beside the checkpoints.
+    The newest version of the map in ``map_folder`` is edited for balance and written as the next
+    one, so that most records stay where they are. By default the folder is a new one beside the
+    checkpoints, and version 1 deals slots in turn.
     """
     spark = docs.sparkSession
     folder = map_folder or run_folder(spark, "shard-map")
@@ -71,9 +86,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None =
                              (F.octet_length(text_of(text_col)) + F.lit(1)).cast("long").alias("size"),
                              F.crc32(text_of(text_col)).alias("text_crc32"),
                              F.xxhash64(text_of(text_col)).alias("text_hash")))
-    # at most shards / 0.8 groups can each outweigh 0.8 of a shard, so this table is tiny
+    # fewer groups than shards can each outweigh a shard, so this table is tiny
     heavy = (rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
-             .where(F.col("bytes") > 0.8 / shards * rows.select(F.sum("size")).scalar())
+             .where(F.col("bytes") > 1 / shards * rows.select(F.sum("size")).scalar())
              .select("text_hash", F.lit(True).alias("heavy")))
     routed = (rows.join(F.broadcast(heavy), "text_hash", "left")
               .withColumn("virtual_slot", F.pmod(F.when(F.col("heavy"), F.xxhash64("text_hash", "doc_id"))
@@ -81,10 +96,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None =
               .withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).cast("int")))
     counts = saved(routed.groupBy("virtual_slot", "lane").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")))
     slot_bytes = {r[0]: r[1] for r in counts.groupBy("virtual_slot").agg(F.sum("bytes")).collect()}
-    first = [slot % shards for slot in range(SLOTS)]
-    write_map(spark, folder, 1, first)
-    write_map(spark, folder, 2, edited_map(slot_bytes, first, shards))
-    placed = counts.join(read_map(spark, folder, 2), "virtual_slot")
+    version, shard_of = newest_map(spark, folder, shards)
+    write_map(spark, folder, version + 1, edited_map(slot_bytes, shard_of, shards))
+    placed = counts.join(read_map(spark, folder, version + 1), "virtual_slot")
     along = Window.partitionBy("shard").orderBy("virtual_slot", "lane").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.select("virtual_slot", "lane", "shard", F.coalesce(F.sum("n").over(along), F.lit(0)).alias("before"))
     in_lane = Window.partitionBy("virtual_slot", "lane").orderBy("doc_id")
@@ -92,4 +106,4 @@ def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None =
             .join(starts, ["virtual_slot", "lane"])
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                     (F.col("before") + F.col("place")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
-                    "virtual_slot", F.lit(2).alias("map_version")))
+                    "virtual_slot", F.lit(version + 1).alias("map_version")))

@@ -40,3 +40,25 @@ def test_editing_moves_few_slots():
 
 def test_empty_table(make_docs):
     assert shard_documents(make_docs([])).count() == 0
+
+
+def test_a_group_that_fits_a_shard_stays_whole(make_docs):
+    rows = [(i, "the same text" if i < 235 else f"other text {i:>2}"[:13], "en", None) for i in range(1000)]
+    shards = {r["shard"] for r in shard_documents(make_docs(rows), shards=4).collect() if r["doc_id"] < 235}
+    assert len(shards) == 1
+
+
+def test_a_later_run_edits_the_newest_map(make_docs, scratch_dir):
+    rng = random.Random(6)
+    rows = [(i, "x" * rng.randint(0, 400) + str(i), "en", None) for i in range(3000)]
+    runs = []
+    for docs, shards in ((rows[:2000], 4), (rows, 4), (rows, 5), (rows, 3)):
+        got = shard_documents(make_docs(docs), shards=shards, map_folder=f"{scratch_dir}/map").collect()
+        runs.append({r["doc_id"]: r["shard"] for r in got})
+        loads = Counter()
+        for r in got:
+            loads[r["shard"]] += r["size"]
+        assert len(loads) == shards and max(loads.values()) - min(loads.values()) <= 800
+        assert {r["map_version"] for r in got} == {len(runs) + 1}
+    assert sum(runs[1][i] != s for i, s in runs[0].items()) < 300
+    assert sum(runs[2][i] != s for i, s in runs[1].items()) < 1000  # about a fifth goes to the new shard
