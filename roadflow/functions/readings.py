@@ -72,8 +72,8 @@ def variant_fields(value: Column, v: Column) -> dict[str, Column]:
     trimmed = F.regexp_replace(speed_text, _ASCII_SPACE_EDGES, "")
     string_speed = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
     integer_speed = F.try_variant_get(v, "$.speed", "bigint")
-    # the parsed number has lost the sign of -0
-    int_speed = F.when(~value.rlike(r'"speed"\s*:\s*-0') & (integer_speed >= 0) & (integer_speed <= 2147483647), integer_speed.cast("int"))
+    int_speed = F.when((integer_speed >= 0) & (integer_speed <= 2147483647) & ~((integer_speed == 0) & _minus_zero(value)),
+                       integer_speed.cast("int"))
     speed = (F.when(speed_type == "STRING", string_speed)
              .when(speed_type.isin(*_INTEGER_TYPES), int_speed))
 
@@ -89,6 +89,16 @@ def variant_fields(value: Column, v: Column) -> dict[str, Column]:
     }
 
 
+def _minus_zero(value: Column) -> Column:
+    """Whether the message's own speed, which parsed to the number 0, was written as -0.
+
+    Parsing loses the sign, so the few texts with a number -0 anywhere are parsed again with -1 in its place.
+    """
+    zero = r"(:\s*)-0(?=\s*[,}])"
+    changed = F.try_variant_get(F.try_parse_json(F.regexp_replace(value, zero, "$1-1")), "$.speed", "bigint")
+    return F.when(value.rlike(zero), F.coalesce(changed < 0, F.lit(False))).otherwise(F.lit(False))
+
+
 def decoded_fields(value: Column) -> dict[str, Column]:
     """Single-expression form of the decoding (used where a value is decoded once)."""
     return variant_fields(value, parse(value))

@@ -48,6 +48,10 @@ CASES = [
     ('{"monitor_id":"0002","speed":"043"},{"speed":"044"}', None, None, "malformed"),
     ('{"monitor_id":"0002","speed":"043"}\n', "0002", 43, None),
     ('{"monitor_id":"0002","speed":-0}', None, None, "bad_speed"),
+    ('{"monitor_id":"0002","x":{"speed":1},"speed" : -0 }', None, None, "bad_speed"),
+    ('{"monitor_id":"0002","speed":57,"delta":{"speed":-0.5}}', "0002", 57, None),
+    ('{"monitor_id":"0002","speed":0,"delta":{"speed":-0}}', "0002", 0, None),
+    ('{"monitor_id":"a\\"speed\\":-0,","speed":0}', 'a"speed":-0,', 0, None),
     ("[1, 2]", None, None, "malformed"),
     ('"text"', None, None, "malformed"),
 ]
