@@ -170,10 +170,14 @@ def lookback_bounds(as_of, hours: int = 1, lags: int = LAGS):
     return end - dt.timedelta(minutes=60 * hours - lags), end
 
 
-def select_targets(lists: DataFrame, targets: DataFrame) -> DataFrame:
-    """Restrict neighbour lists to the targets named in a one-column frame (semi-join)."""
+def select_targets(rows: DataFrame, targets: DataFrame | list[str] | None) -> DataFrame:
+    """Rows of the targets named in a list or a one-column frame; all rows for None."""
+    if targets is None:
+        return rows
+    if not isinstance(targets, DataFrame):
+        return rows.where(F.col("target_id").isin(list(targets)))
     ids = targets.select(F.col(targets.columns[0]).alias("target_id")).distinct()
-    return lists.join(ids, "target_id", "left_semi")
+    return rows.join(ids, "target_id", "left_semi")
 
 
 def ordered_lists(links: DataFrame) -> DataFrame:

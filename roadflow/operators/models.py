@@ -17,6 +17,7 @@ from roadflow.functions import scoring as SC
 from roadflow.functions import speed as S
 from roadflow.functions import time as T
 from roadflow.operators import features as FT
+from roadflow.operators.common import carry_forward
 
 MODEL_COLS = ["target_id", "version", "path", "accuracy", "neighbors", "lags", "width_seconds", "weights"]
 OK, BAD_MINUTE, NO_MODEL = "ok", "bad_minute", "no_model"
@@ -142,11 +143,16 @@ def _request_features(points: DataFrame, history: DataFrame, slots: int) -> Data
 def models_as_of(points: DataFrame, registry: DataFrame, time_col: str = "bucket_start") -> DataFrame:
     """For each point (request_id, target_id, time), the target's newest version at or before the time.
 
-    Only version times are compared with the points; the weights join once the version is known.
+    Versions and points are put in order of time, and each point takes the version carried forward
+    to it, so it never meets another one. Points without a time or version are left out.
     """
     versions = registry.select(*MODEL_COLS).dropDuplicates(["target_id", "version"])
-    chosen = (points.select("request_id", "target_id", F.col(time_col).alias("_at"))
-              .join(versions.select("target_id", "version"), "target_id").where(F.col("version") <= F.col("_at"))
-              .groupBy("request_id", "target_id").agg(F.max("version").alias("version")))
+    none = F.lit(None)
+    events = (versions.select("target_id", F.col("version").alias("_at"), F.lit(0).alias("_kind"), none.cast("long").alias("request_id"),
+                              F.col("version").alias("_own"))
+              .unionByName(points.select("target_id", F.col(time_col).alias("_at"), F.lit(1).alias("_kind"), "request_id",
+                                         none.cast("timestamp").alias("_own")).where(F.col("_at").isNotNull())))
+    chosen = (carry_forward(events, ["target_id"], ["_at", "_kind", "request_id"], "_own", "version")
+              .where((F.col("_kind") == 1) & F.col("version").isNotNull()).select("request_id", "target_id", "version"))
     return (chosen.join(versions, ["target_id", "version"])
             .select("request_id", *[c for c in MODEL_COLS if c != "target_id"]))

@@ -43,22 +43,22 @@ def model_staleness(spark: SparkSession, data_dir: str, now: dt.datetime = REGIS
     return MD.staleness(TB.monitor_links(spark, data_dir), registry(spark, data_dir), now)
 
 
-def _forecasts(spark: SparkSession, data_dir: str, hist: DataFrame | None = None) -> DataFrame:
-    reqs = MD.valid_requests(TB.forecast_requests(spark, data_dir))
+def _forecasts(spark: SparkSession, data_dir: str, hist: DataFrame | None = None, targets: list[str] | None = None) -> DataFrame:
+    reqs = FT.select_targets(MD.valid_requests(TB.forecast_requests(spark, data_dir)), targets)
     models = MD.latest_models(registry(spark, data_dir))
     if hist is None:
         hist = merged_history(spark, data_dir, *request_span(reqs))
     return MD.forecasts(reqs.select("request_id", "target_id", "bucket_start"), models, hist)
 
 
-def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request with the target's current model; write answers and rejects.
+def forecast_congestion(spark: SparkSession, data_dir: str, targets: list[str] | None = None) -> DataFrame:
+    """Answer every request, or those for the named targets, with the current model; write answers and rejects.
 
     Answered requests go to ``outcome=predictions`` and unanswerable ones (with their note) to
     ``outcome=rejected_requests`` under a run folder; the returned frame is read back from them.
     """
     out = run_folder(spark, "forecast")
-    fc = _forecasts(spark, data_dir).select(*FORECAST_COLS)
+    fc = _forecasts(spark, data_dir, targets=targets).select(*FORECAST_COLS)
     answered = F.when(F.col("note") == MD.OK, F.lit("predictions")).otherwise(F.lit("rejected_requests"))
     fc.withColumn("outcome", answered).write.partitionBy("outcome").parquet(out)
     return spark.read.schema(fc.schema).parquet(out).select(*FORECAST_COLS)

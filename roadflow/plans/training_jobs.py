@@ -55,33 +55,34 @@ def _random_split(ex: DataFrame, seed: int) -> DataFrame:
 
 
 def train_speed_models(spark: SparkSession, data_dir: str, as_of: dt.datetime = TRAIN_AS_OF,
-                       hours: int = 1) -> DataFrame:
-    """Whole training job on the last ``hours`` before ``as_of``; version = ``as_of``."""
+                       hours: int = 1, targets: list[str] | None = None) -> DataFrame:
+    """Whole training job on the last ``hours`` before ``as_of``, of all targets or those named; version = ``as_of``."""
     prepare(spark)
     start, end = FT.lookback_bounds(as_of, hours)
     root = run_folder(spark, "train")
-    return train_models(spark, example_history(spark, data_dir, start, end), TB.monitor_links(spark, data_dir), root,
-                        as_of, start=start, end=end)
+    return train_models(spark, example_history(spark, data_dir, start, end),
+                        FT.select_targets(TB.monitor_links(spark, data_dir), targets), root, as_of, start=start, end=end)
 
 
-def train_models_full_history(spark: SparkSession, data_dir: str,
-                              version: dt.datetime = FULL_HISTORY_VERSION) -> DataFrame:
-    """Retrain every target on all its examples instead of the last hour."""
+def train_models_full_history(spark: SparkSession, data_dir: str, version: dt.datetime = FULL_HISTORY_VERSION,
+                              targets: list[str] | None = None) -> DataFrame:
+    """Retrain every target, or those named, on all their examples instead of the last hour."""
     prepare(spark)
     root = run_folder(spark, "train_full")
-    return train_models(spark, history(spark, data_dir), TB.monitor_links(spark, data_dir), root,
+    return train_models(spark, history(spark, data_dir), FT.select_targets(TB.monitor_links(spark, data_dir), targets), root,
                         version, export=False)
 
 
 def seeded_random_split_training(spark: SparkSession, data_dir: str, as_of: dt.datetime = TRAIN_AS_OF,
-                                 hours: int = 1) -> DataFrame:
+                                 hours: int = 1, targets: list[str] | None = None) -> DataFrame:
     """The training job with a seeded ``randomSplit`` 60/40 (seed 11) instead of the hash split,
     for reproducing models that were trained with such a split."""
     prepare(spark)
     start, end = FT.lookback_bounds(as_of, hours)
     root = run_folder(spark, "train_random_split")
-    return train_models(spark, example_history(spark, data_dir, start, end), TB.monitor_links(spark, data_dir), root,
-                        as_of, start=start, end=end, export=False, split="random")
+    return train_models(spark, example_history(spark, data_dir, start, end),
+                        FT.select_targets(TB.monitor_links(spark, data_dir), targets), root, as_of, start=start, end=end,
+                        export=False, split="random")
 
 
 def retrain_and_forecast(spark: SparkSession, data_dir: str, now: dt.datetime = FULL_HISTORY_VERSION) -> DataFrame:

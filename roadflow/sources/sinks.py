@@ -36,8 +36,11 @@ def publish_messages(messages: DataFrame, path: str | None = None, fmt: str = "p
 
 
 def export_examples(lines: DataFrame, path: str) -> None:
-    """Write example lines as text files, one folder per target (``target_id=<id>/``)."""
-    lines.select("target_id", "line").write.mode("overwrite").partitionBy("target_id").text(path)
+    """Write example lines as text files, one folder per target (``target_id=<id>/``).
+
+    The lines of a target are brought together first, so its folder holds one file, or a few large ones.
+    """
+    lines.select("target_id", "line").hint("rebalance", F.col("target_id")).write.mode("overwrite").partitionBy("target_id").text(path)
 
 
 def save_models(models: DataFrame, folder: str) -> None:

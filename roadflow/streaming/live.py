@@ -82,7 +82,7 @@ class LiveForecasts:
             write_batch(self._forecasts(spark, touched, hours), self.path, batch_id)
             if batch_id and batch_id % self.compact_every == 0:
                 for store in self.stores:
-                    store.compact_hours(spark, hours, batch_id)
+                    store.compact_days(spark, batch_id)
         records.unpersist()
 
     def _forecasts(self, spark: SparkSession, touched: DataFrame, hours: list[int]) -> DataFrame:
