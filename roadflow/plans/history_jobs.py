@@ -140,7 +140,7 @@ def jam_lead_lag(spark: SparkSession, data_dir: str, max_lag: int = 3) -> DataFr
     """How often a listed neighbour's congestion precedes the target's, at lags 1..max_lag.
 
     Target congested minutes are joined to the neighbours' rows shifted forward by the
-    lag on (target, minute); the small pair table is broadcast after a size check.
+    lag on (target, minute); Spark broadcasts the pair table while it is small.
     """
     links = TB.monitor_links(spark, data_dir)
     classed = H.with_classes(history(spark, data_dir)).select("monitor_id", "bucket_start", "speed_class")
