@@ -98,10 +98,10 @@ def parse_readings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
             .select("msg_partition", "msg_offset", "monitor_id", "speed", F.col("arrival_ts").alias("ts")))
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Invalid records, one per distinct record, with the raw value and the reason."""
+def rejected_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """Invalid records, one per distinct record, with the raw value, the reason and the record's columns in ``more``."""
     return (decoded_records(messages, ("value",)).where(F.col("reason_code") > 0)
-            .select("msg_partition", "msg_offset", "value", R.reason_name("reason_code").alias("reason")))
+            .select("msg_partition", "msg_offset", "value", R.reason_name("reason_code").alias("reason"), *more))
 
 
 def aggregate_speeds(readings: DataFrame, width_seconds: int = T.MINUTE) -> DataFrame:

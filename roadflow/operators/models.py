@@ -112,7 +112,7 @@ def forecasts(requests: DataFrame, models: DataFrame, history: DataFrame,
             .when(F.col("model_path").isNull(), F.lit(NO_MODEL)).otherwise(F.lit(OK)))
     joined = joined.withColumn("note", note)
     ok = joined.where(F.col("note") == OK)
-    slots = models.select(F.max(F.col("lags") * F.size("neighbors"))).first()[0] or 0
+    slots = models.select(F.max(F.col("lags") * F.size("neighbors"))).first()[0] or 1  # without any model, nothing is looked up
     feats = _request_features(ok.select(F.col("request_id").alias("_rid"), "bucket_start", "neighbors", "lags"), history, slots)
     scored = score(ok.join(feats.select("_rid", "features"), ok["request_id"] == feats["_rid"], "left")
                    .drop("_rid"))

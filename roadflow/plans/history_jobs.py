@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions import time as T
+from roadflow.operators import feed as FD
 from roadflow.operators import history as H
 from roadflow.operators import jams
 from roadflow.operators import legacy as LG
@@ -16,6 +17,7 @@ from roadflow.plans.common import feed_buckets, history, legacy_buckets, merged_
 from roadflow.session import run_folder
 from roadflow.sources import store as ST
 from roadflow.sources import tables as TB
+from roadflow.sources.quarantine import reprocess
 
 UTC = dt.timezone.utc
 LEGACY_BUCKETS_SCHEMA = "monitor_id string, bucket_start timestamp, speed_sum bigint, vehicle_count bigint, day date"
@@ -236,3 +238,17 @@ def neighbor_speed_correlation(spark: SparkSession, data_dir: str, max_lag: int
     return (pairs.join(paired, ["target_id", "neighbor_id", "lag"], "left")
             .select("target_id", "neighbor_id", F.col("lag").cast("int"),
                     F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), corr.alias("correlation")))
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover ``monitor_id=<id> speed=<digits>`` messages from the quarantine; the minutes this corrects.
+
+    The store and the quarantine are first built from the tables, in a run folder.
+    """
+    prepare(spark)
+    folder = run_folder(spark, "reprocess")
+    quarantine, store = os.path.join(folder, "quarantine"), ST.BucketStore(os.path.join(folder, "store"))
+    store.backfill(legacy_buckets(spark, data_dir))
+    store.upsert(feed_buckets(spark, data_dir), batch_id=0)
+    FD.rejected_messages(TB.messages(spark, data_dir), "arrival_ts").write.parquet(quarantine)
+    return reprocess(spark, store, quarantine, os.path.join(folder, "released"))

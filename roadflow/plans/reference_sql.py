@@ -620,7 +620,53 @@ SELECT p.target_id, p.neighbor_id, CAST(p.lag AS INTEGER) AS lag, coalesce(c.pai
        CASE WHEN c.pairs >= 2 AND NOT isnan(c.r) THEN c.r END AS correlation
 FROM pairs p LEFT JOIN paired c USING (target_id, neighbor_id, lag)"""
 
+REPROCESS_QUARANTINE = "WITH " + HISTORY + r""",
+plain AS (
+  SELECT regexp_extract(value, 'monitor_id=([A-Za-z0-9]+) speed=([0-9]+)', 1) AS monitor_id, arrival_ts,
+         TRY_CAST(regexp_extract(value, 'monitor_id=([A-Za-z0-9]+) speed=([0-9]+)', 2) AS INTEGER) AS speed
+  FROM classified WHERE reason IS NOT NULL AND regexp_full_match(value, 'monitor_id=[A-Za-z0-9]+ speed=[0-9]+')
+),
+recovered AS (
+  SELECT monitor_id, date_trunc('minute', arrival_ts) AS bucket_start, sum(speed) AS speed_sum, count(*) AS vehicle_count
+  FROM plain WHERE speed IS NOT NULL GROUP BY ALL
+),
+corrected AS (
+  SELECT r.monitor_id, r.bucket_start, h.speed_sum AS old_speed_sum, h.vehicle_count AS old_vehicle_count,
+         CAST(r.speed_sum + coalesce(f.speed_sum, 0) AS BIGINT) AS speed_sum,
+         CAST(r.vehicle_count + coalesce(f.vehicle_count, 0) AS BIGINT) AS vehicle_count
+  FROM recovered r LEFT JOIN history h USING (monitor_id, bucket_start)
+  LEFT JOIN feed_buckets f USING (monitor_id, bucket_start)
+)
+SELECT * FROM corrected WHERE (old_speed_sum, old_vehicle_count) IS DISTINCT FROM (speed_sum, vehicle_count)"""
+
+PROPOSE_MONITOR_LINKS = "WITH " + HISTORY + r""",
+plain AS (SELECT monitor_id, bucket_start, mean_speed FROM classed WHERE regexp_full_match(monitor_id, '[0-9]{4,}')),
+lagged AS (
+  SELECT m.monitor_id AS target_id, n.monitor_id AS neighbor_id, CAST(k AS INTEGER) AS lag,
+         corr(m.mean_speed, n.mean_speed) AS correlation
+  FROM plain m JOIN (VALUES (1), (2), (3)) lags(k) ON TRUE
+  JOIN plain n ON n.bucket_start = m.bucket_start - k * INTERVAL 1 MINUTE AND n.monitor_id <> m.monitor_id
+  GROUP BY ALL
+  HAVING count(*) >= 30 AND min(m.mean_speed) < max(m.mean_speed) AND min(n.mean_speed) < max(n.mean_speed)
+),
+scored AS (
+  SELECT * FROM lagged QUALIFY row_number() OVER (PARTITION BY target_id, neighbor_id ORDER BY correlation DESC, lag) = 1
+),
+chosen AS (
+  SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY target_id ORDER BY correlation DESC, neighbor_id) <= 4
+),
+lists AS (
+  SELECT * FROM chosen WHERE target_id IN (SELECT target_id FROM chosen GROUP BY ALL HAVING count(*) = 4)
+  UNION ALL
+  SELECT target_id, target_id, NULL, NULL FROM chosen GROUP BY ALL HAVING count(*) = 4
+)
+SELECT target_id, CAST(row_number() OVER (PARTITION BY target_id ORDER BY neighbor_id) - 1 AS INTEGER) AS position,
+       neighbor_id, lag, correlation
+FROM lists"""
+
 SQL = {
+    "propose_monitor_links": PROPOSE_MONITOR_LINKS,
+    "reprocess_quarantine": REPROCESS_QUARANTINE,
     "neighbor_speed_correlation": NEIGHBOR_SPEED_CORRELATION,
     "legacy_feed_overlap": LEGACY_FEED_OVERLAP,
     "parse_messages": PARSE_MESSAGES,

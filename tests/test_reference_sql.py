@@ -7,11 +7,11 @@ import os
 import pytest
 
 from compare import compare, duckdb_result
-from roadflow.plans import feature_jobs, feed_jobs, forecast_jobs, history_jobs
+from roadflow.plans import feature_jobs, feed_jobs, forecast_jobs, history_jobs, onboarding_jobs
 from roadflow.plans.reference_sql import SQL
 
 JOBS = {}
-for module in (feed_jobs, history_jobs, feature_jobs, forecast_jobs):
+for module in (feed_jobs, history_jobs, feature_jobs, forecast_jobs, onboarding_jobs):
     for name in SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -20,7 +20,8 @@ JOBS["stream_congestion_alerts"] = history_jobs.congestion_alerts
 # jobs most exposed to nulls, repeated rows and repeated keys
 ODD = ["parse_messages", "reject_messages", "minute_buckets", "legacy_import", "legacy_rejects", "bucket_history",
        "training_examples", "features_at_requests", "forecast_congestion", "forecast_point_in_time",
-       "duplicate_requests", "link_validation", "congestion_episodes", "late_records_report"]
+       "duplicate_requests", "link_validation", "congestion_episodes", "late_records_report",
+       "propose_monitor_links", "reprocess_quarantine"]
 
 
 def _check(spark, data_dir, name):
