@@ -79,29 +79,49 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
                   threshold: int) -> Iterator[tuple[int, int]]:
     """Index pairs (one in ``left``, one in ``right``) with 100 * intersection >= threshold * union.
 
-    Pairs already joined through earlier ones may be left out. Intersections are counted through
-    an index from each hash to the sets that hold it.
+    Pairs already joined through earlier ones may be left out. With the shingles of all sets in one
+    order, the rarest first, two such sets share one of their first few: more than that many cannot
+    be missing from either. Only sets that share one of these are compared, and in full.
     """
     sizes = np.array([len(s) for s in sets])
-    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    keep = right[owner]
-    order = np.argsort(values[keep], kind="stable")
-    values, owner = values[keep][order], owner[keep][order]
-    parent = np.arange(len(sets))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, found, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    items = rank[found]
+    items = items[np.lexsort((items, owner))]
+    start = np.cumsum(sizes) - sizes
+    leading = sizes - -(-threshold * sizes // 100) + 1
+    first = (np.arange(len(items)) - start[owner] < leading[owner]) & right[owner]
+    order = np.argsort(items[first], kind="stable")
+    keys, holder = items[first][order], owner[first][order]
+    group, members, mine = np.arange(len(sets)), {}, np.zeros(len(counts), bool)
     for i in np.flatnonzero(left):
-        low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
-        counts, many = high - low, np.zeros(len(sets), np.int64)
-        steps = np.r_[0, np.flatnonzero(np.diff(np.cumsum(counts) // 2_000_000)) + 1, len(counts)]
-        for s, e in zip(steps[:-1], steps[1:]):
-            n = counts[s:e]
-            at = np.repeat(low[s:e] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-            many += np.bincount(owner[at], minlength=len(sets))
-        linked = 100 * many >= threshold * (sizes[i] + sizes - many)
-        linked[i] = False
-        for j in np.flatnonzero(linked & right & (parent != parent[i])):
-            if parent[i] != parent[j]:
-                parent[parent == parent[j]] = parent[i]
-                yield int(i), int(j)
+        own = items[start[i]:start[i] + sizes[i]]
+        low, high = (np.searchsorted(keys, own[:leading[i]], side) for side in ("left", "right"))
+        near = np.unique(np.concatenate([holder[a:b][group[holder[a:b]] != group[i]] for a, b in zip(low, high)]))
+        near = near[(100 * sizes[near] >= threshold * sizes[i]) & (100 * sizes[i] >= threshold * sizes[near])]
+        near = near[(near > i) | ~(left[near] & right[i])]  # the others were compared from their side
+        mine[own] = True
+        for part in np.split(near, np.flatnonzero(np.diff(np.cumsum(sizes[near]) // 2_000_000)) + 1):
+            part = part[group[part] != group[i]]
+            if not len(part):
+                continue
+            ends = np.cumsum(sizes[part])
+            theirs = items[np.arange(ends[-1]) + np.repeat(start[part] - ends + sizes[part], sizes[part])]
+            both = np.add.reduceat(mine[theirs], ends - sizes[part], dtype=np.int64)
+            for j in part[100 * both >= threshold * (sizes[i] + sizes[part] - both)]:
+                a, b = group[i], group[j]
+                if a != b:
+                    # the smaller group takes the name of the larger one
+                    ours, others = members.pop(a, [a]), members.pop(b, [b])
+                    if len(ours) < len(others):
+                        a, ours, others = b, others, ours
+                    group[others] = a
+                    ours.extend(others)
+                    members[a] = ours
+                    yield int(i), int(j)
+        mine[own] = False
 
 
 def confirmed_links(members: DataFrame, words: int, threshold: int) -> DataFrame:

@@ -72,3 +72,10 @@ def test_rows_without_an_id_stay(make_docs):
 
 def test_empty_table(make_docs):
     assert near_copies(make_docs([])).count() == 0
+
+
+def test_template_lines_are_not_compared_with_each_other():
+    # sets of two shingles, one of which all share: 50,000 of them would make 1.25 billion pairs
+    sets = [np.array([7, 100 + i], np.uint64) for i in range(50_000)] + [np.array([7, 200], np.uint64)]
+    everything = np.ones(len(sets), bool)
+    assert list(near_dedup.similar_pairs(sets, everything, everything, 85)) == [(100, 50_000)]
