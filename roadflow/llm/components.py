@@ -13,7 +13,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     A component is named by its smallest node, which has no row of its own. Alternating large-star and small-star steps
     hang every node under ever smaller neighbours until each component is one star; each step
-    is a minimum per node joined back to the edges, so no node's neighbours meet in one task.
+    is a minimum per node joined back to the edges. Neighbours of a node pass through that join one
+    by one, and Spark splits a node with very many of them over several tasks.
     """
     a, b = edges.columns
     stars = saved(edges.where(F.col(a) != F.col(b))

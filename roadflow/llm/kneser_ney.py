@@ -1,7 +1,8 @@
-"""Interpolated Kneser-Ney probabilities of four-byte grams from their counts.
+"""Interpolated Kneser-Ney probabilities of grams of four units from their counts.
 
-Grams are whole numbers whose last byte is the predicted one. Counts are a matrix with one
-column per model, so several models are built over one sorted list of grams.
+A unit is a byte or a 16-bit character. Grams are whole numbers whose last unit is the predicted
+one. Counts are a matrix with one column per model, so several models are built over one sorted
+list of grams.
 """
 
 from __future__ import annotations
@@ -18,21 +19,21 @@ def discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
 
 
 def order_tables(grams: np.ndarray, counts: np.ndarray, order: int, lowest: int = 1,
-                 modified: bool = False) -> list[tuple[np.ndarray, ...]]:
+                 modified: bool = False, bits: int = 8) -> list[tuple[np.ndarray, ...]]:
     """For each order from ``order`` down to ``lowest``: sorted grams with their probabilities,
     and sorted contexts with the weight they give to the next lower order.
 
     ``grams`` are sorted and distinct. Lower orders count in how many contexts a gram occurs.
-    Below the lowest order, all 256 bytes are equally likely.
+    Below the lowest order, all units of ``bits`` bits are equally likely.
     """
     if order == lowest:
-        tables, below = [], 1 / 256
+        tables, below = [], 0.5 ** bits
     else:
-        shorter, place = np.unique(grams & ((1 << 8 * (order - 1)) - 1), return_inverse=True)
+        shorter, place = np.unique(grams & ((1 << bits * (order - 1)) - 1), return_inverse=True)
         contexts = np.stack([np.bincount(place, c > 0, len(shorter)) for c in counts.T], 1)
-        tables = order_tables(shorter, contexts, order - 1, lowest, modified)
+        tables = order_tables(shorter, contexts, order - 1, lowest, modified, bits)
         below = tables[0][1][place]
-    context, start, place = np.unique(grams >> 8, return_index=True, return_inverse=True)
+    context, start, place = np.unique(grams >> bits, return_index=True, return_inverse=True)
     off = np.take_along_axis(discounts(counts, modified), np.minimum(counts, 3).astype(int), 0)
     total = np.add.reduceat(counts, start).astype(float)
     rest = np.where(total > 0, np.add.reduceat(off, start) / np.maximum(total, 1), 1.0)
@@ -40,7 +41,7 @@ def order_tables(grams: np.ndarray, counts: np.ndarray, order: int, lowest: int
     return [(grams, seen + rest[place] * below, context, rest), *tables]
 
 
-def log_probabilities(tables: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> np.ndarray:
+def log_probabilities(tables: list[tuple[np.ndarray, ...]], grams: np.ndarray, bits: int = 8) -> np.ndarray:
     """Base-2 logarithms of the probability of each gram under each model.
 
     ``tables`` hold logarithms already. A gram that no model has seen backs off order by order.
@@ -48,13 +49,13 @@ def log_probabilities(tables: list[tuple[np.ndarray, ...]], grams: np.ndarray) -
     out = np.zeros((len(grams), tables[0][1].shape[1]), np.float32)
     left = np.arange(len(grams))
     for k, (known, values, context, rest) in enumerate(tables):
-        wanted = grams[left] & ((1 << 8 * (len(tables) - k)) - 1)
+        wanted = grams[left] & ((1 << bits * (len(tables) - k)) - 1)
         at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
         hit = known[at] == wanted
         out[left[hit]] += values[at[hit]]
-        left, wanted = left[~hit], wanted[~hit] >> 8
+        left, wanted = left[~hit], wanted[~hit] >> bits
         at = np.minimum(np.searchsorted(context, wanted), len(context) - 1)
         hit = context[at] == wanted
         out[left[hit]] += rest[at[hit]]
-    out[left] -= 8
+    out[left] -= bits
     return out

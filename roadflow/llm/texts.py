@@ -110,13 +110,14 @@ def shingle_sets(column: pa.Array, k: int, lower: bool) -> Iterator[np.ndarray]:
                 yield run_hashes(words[a:b], b - a) if b > a else runs[:0]
 
 
-def byte_grams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of four bytes within a row of a chunk as one number, and each row's first run.
+def four_grams(units: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of four units (bytes or 16-bit characters) within a row of a chunk as one number, and each row's first run.
 
-    Rows hold at least three bytes.
+    Rows hold at least three units.
     """
-    d = data.astype(np.uint32)
-    grams = (d[:-3] << 24) | (d[1:-2] << 16) | (d[2:-1] << 8) | d[3:] if len(d) > 3 else d[:0]
+    bits = 8 * units.itemsize
+    d = units.astype(np.uint32 if bits == 8 else np.uint64)
+    grams = (d[:-3] << 3 * bits) | (d[1:-2] << 2 * bits) | (d[2:-1] << bits) | d[3:] if len(d) > 3 else d[:0]
     inside = np.ones(len(grams), bool)
     for back in (1, 2, 3):
         across = ends[1:-1] - back
