@@ -23,7 +23,7 @@ from roadflow.functions import time as T
 from roadflow.operators import features as FT
 from roadflow.operators import models as MD
 from roadflow.operators.feed import aggregate_speeds
-from roadflow.session import path_exists
+from roadflow.session import adaptive, path_exists
 from roadflow.sources.store import BucketStore
 from roadflow.streaming import feed as SF
 from roadflow.streaming.derived import hours_around, latest_per_key, write_batch
@@ -65,6 +65,14 @@ class LiveForecasts:
         return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read for the times of runs and for the records; the stream computes it once
+        try:
+            with adaptive(batch.sparkSession):
+                self._update(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         known = self._clocks(spark, batch_id - 1)
         records = with_delivery(batch, known).select("msg_partition", "arrival_ts", "delivered", "monitor_id", "speed",
@@ -77,12 +85,14 @@ class LiveForecasts:
             totals = aggregate_speeds(readings.where(F.col("delivered") < minute) if after else readings)
             store.upsert(totals, batch_id)
         touched = readings.select("monitor_id", T.minute_start(F.col("ts")).alias("bucket_start")).distinct()
+        touched = touched.coalesce(spark.sparkContext.defaultParallelism).persist()  # small, and read for every lag
         hours = hours_around(touched, self.lags)
         if hours:
             write_batch(self._forecasts(spark, touched, hours), self.path, batch_id)
             if batch_id and batch_id % self.compact_every == 0:
                 for store in self.stores:
                     store.compact_days(spark, batch_id)
+        touched.unpersist()
         records.unpersist()
 
     def _forecasts(self, spark: SparkSession, touched: DataFrame, hours: list[int]) -> DataFrame:
