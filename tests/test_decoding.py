@@ -108,3 +108,9 @@ def test_fail_mode_raises_on_invalid(spark):
     assert FD.parse_readings(msgs, "reject").count() == 1
     with pytest.raises(Exception, match="malformed"):
         FD.parse_readings(msgs, "fail").collect()
+
+
+def test_a_filter_on_decoded_fields_decodes_once(spark):
+    messages = spark.createDataFrame([(1, "x")], "msg_offset long, value string")
+    plan = FD.decode_messages(messages).where("reason_code = 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{1,64}") == 1
