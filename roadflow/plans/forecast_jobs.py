@@ -178,8 +178,9 @@ def model_drift(spark: SparkSession, data_dir: str, hour_start: dt.datetime = RE
     minutes = (H.with_classes(hist).select(F.col("monitor_id").alias("target_id"), "bucket_start", F.col("speed_class").alias("label"))
                .where(~SP.is_train()))
     fill = F.array_repeat(F.lit(FILL_SPEED), FT.slot_count())
-    rows = (models.select("target_id", "version", "_model", "weights").join(minutes, "target_id").join(features, ["_model", "bucket_start"], "left")
-            .withColumn("features", F.coalesce("features", fill)))
+    # weights are many times the size of a minute, so they join last and are not shuffled with each one
+    rows = (models.select("target_id", "version", "_model").join(minutes, "target_id").join(features, ["_model", "bucket_start"], "left")
+            .join(models.select("_model", "weights"), "_model").withColumn("features", F.coalesce("features", fill)))
     scored = MD.score(rows).withColumn("correct", F.col("predicted_class") == F.col("label"))
     in_hour = F.col("bucket_start").between(F.lit(hour_start), F.lit(hour_end))
     counts = scored.groupBy("target_id", "version").agg(
