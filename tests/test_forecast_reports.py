@@ -72,6 +72,13 @@ def test_model_drift(spark, small_dir):
     assert (drift.hour_n_test <= drift.n_test).all()
 
 
+def test_drift_joins_weights_after_features(spark, small_dir):
+    """A minute is shuffled to its features without the weights of its model, which are far larger."""
+    plan = forecast_jobs.model_drift(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "LeftOuter" in line and "_model" in line)
+    assert "label" in plan[join + 1] and "weights" not in plan[join + 1]
+
+
 def test_late_reading_impact(spark, small_dir):
     impact = feed_jobs.late_reading_impact(spark, small_dir)
     assert impact.count() > 0
