@@ -18,6 +18,8 @@ the raw text. It all runs inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def canonical_speed(value: Column) -> Column:
     return F.substring_index(F.substring_index(value, '"speed":"', -1), '"', 1).cast("int")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse(value: Column) -> Column:
     """The value as VARIANT (null when it is not one JSON value as a whole).
 
@@ -52,12 +59,12 @@ def parse(value: Column) -> Column:
     """
     alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"r":'), value, F.lit("}")))
-    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    single = computed_once(alone, lambda a: a.isNotNull() & F.try_variant_get(a, "$[1]", "variant").isNull())
     return F.when(single, F.try_variant_get(named, "$.r", "variant"))
 
 
-def variant_fields(value: Column, v: Column) -> dict[str, Column]:
-    """``monitor_id``, ``speed`` and ``reason_code`` from a raw value and its parsed VARIANT.
+def variant_fields(value: Column, v: Column) -> Column:
+    """A struct of ``monitor_id``, ``speed`` and ``reason_code`` from a raw value and its parsed VARIANT.
 
     ``reason_code`` is 0 for a valid reading and ``1 + REASONS.index(reason)`` otherwise;
     ``monitor_id`` and ``speed`` are only meaningful for valid readings. The code is an
@@ -65,28 +72,27 @@ def variant_fields(value: Column, v: Column) -> dict[str, Column]:
     """
     stripped = F.trim(value, F.lit(" \t\r\n"))
     object_shaped = stripped.startswith("{") & stripped.endswith("}")
-    id_type = F.schema_of_variant(F.try_variant_get(v, "$.monitor_id", "variant"))
-    speed_type = F.schema_of_variant(F.try_variant_get(v, "$.speed", "variant"))
+    trimmed = F.regexp_replace(F.try_variant_get(v, "$.speed", "string"), _ASCII_SPACE_EDGES, "")
+    string_speed = computed_once(trimmed, lambda text: F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int")))
+    int_speed = computed_once(F.try_variant_get(v, "$.speed", "bigint"), lambda number: F.when(
+        (number >= 0) & (number <= 2147483647) & ~((number == 0) & _minus_zero(value)), number.cast("int")))
+
+    def read(speed_type: Column) -> Column:
+        speed = F.when(speed_type == "STRING", string_speed).when(speed_type.isin(*_INTEGER_TYPES), int_speed)
+        id_type = F.schema_of_variant(F.try_variant_get(v, "$.monitor_id", "variant"))
+        return F.struct(id_type.alias("id_type"), speed_type.alias("speed_type"), speed.alias("speed"))
+
+    def judged(field: Column) -> Column:
+        code = (F.when(value.isNull() | v.isNull() | ~object_shaped, F.lit(1))
+                .when(field["id_type"].isNull() | (field["id_type"] != "STRING"), F.lit(2))
+                .when(field["speed_type"].isNull() | (field["speed_type"] == "VOID"), F.lit(3))
+                .when(field["speed"].isNull(), F.lit(4))
+                .otherwise(F.lit(0)))
+        return F.struct(F.try_variant_get(v, "$.monitor_id", "string").alias("monitor_id"),
+                        field["speed"].alias("speed"), code.alias("reason_code"))
 
-    speed_text = F.try_variant_get(v, "$.speed", "string")
-    trimmed = F.regexp_replace(speed_text, _ASCII_SPACE_EDGES, "")
-    string_speed = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
-    integer_speed = F.try_variant_get(v, "$.speed", "bigint")
-    int_speed = F.when((integer_speed >= 0) & (integer_speed <= 2147483647) & ~((integer_speed == 0) & _minus_zero(value)),
-                       integer_speed.cast("int"))
-    speed = (F.when(speed_type == "STRING", string_speed)
-             .when(speed_type.isin(*_INTEGER_TYPES), int_speed))
-
-    code = (F.when(value.isNull() | v.isNull() | ~object_shaped, F.lit(1))
-            .when(id_type.isNull() | (id_type != "STRING"), F.lit(2))
-            .when(speed_type.isNull() | (speed_type == "VOID"), F.lit(3))
-            .when(speed.isNull(), F.lit(4))
-            .otherwise(F.lit(0)))
-    return {
-        "monitor_id": F.try_variant_get(v, "$.monitor_id", "string"),
-        "speed": speed,
-        "reason_code": code,
-    }
+    speed_type = F.schema_of_variant(F.try_variant_get(v, "$.speed", "variant"))
+    return computed_once(computed_once(speed_type, read), judged)
 
 
 def _minus_zero(value: Column) -> Column:
@@ -99,9 +105,10 @@ def _minus_zero(value: Column) -> Column:
     return F.when(value.rlike(zero), F.coalesce(changed < 0, F.lit(False))).otherwise(F.lit(False))
 
 
-def decoded_fields(value: Column) -> dict[str, Column]:
-    """Single-expression form of the decoding (used where a value is decoded once)."""
-    return variant_fields(value, parse(value))
+def decoded_fields(value: Column) -> Column:
+    """The fields of :func:`variant_fields` for a raw value, which is parsed once."""
+    return computed_once(F.struct(value.alias("text"), parse(value).alias("parsed")),
+                         lambda message: variant_fields(message["text"], message["parsed"]))
 
 
 def reason_name(code) -> Column:

@@ -25,19 +25,14 @@ def decode(df: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` plus ``monitor_id``, ``speed`` and ``reason_code`` decoded from ``value``.
 
     Canonical values are cut apart with string functions; only the others are parsed as JSON, once
-    each. That parsing sits in a lambda: inline, it would make the generated code of every row too long
-    for the JVM to compile. The fields come out of a generator, so that no filter on them decodes again.
+    each. The fields are computed in a projection of their own, which Spark compiles although the parsing
+    itself is interpreted. They come out of a generator, so that no filter on them decodes again.
     """
     value = F.col("value")
     canonical = F.struct(R.canonical_monitor_id(value).alias("monitor_id"), R.canonical_speed(value).alias("speed"),
                          F.lit(0).alias("reason_code"))
-    parsed = F.transform(F.array(F.struct(value.alias("text"), R.parse(value).alias("parsed"))), _fields)
-    return df.select(*keep, F.inline_outer(F.when(R.is_canonical(value), F.array(canonical)).otherwise(parsed)))
-
-
-def _fields(message: Column) -> Column:
-    fields = R.variant_fields(message["text"], message["parsed"])
-    return F.struct(*[fields[name].alias(name) for name in ("monitor_id", "speed", "reason_code")])
+    fields = F.when(R.is_canonical(value), canonical).otherwise(R.decoded_fields(value))
+    return df.select(*keep, fields.alias("_fields")).select(*keep, F.inline_outer(F.array("_fields")))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -114,3 +114,10 @@ def test_a_filter_on_decoded_fields_decodes_once(spark):
     messages = spark.createDataFrame([(1, "x")], "msg_offset long, value string")
     plan = FD.decode_messages(messages).where("reason_code = 0")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("[0-9]{1,64}") == 1
+
+
+def test_canonical_messages_are_decoded_in_compiled_code(spark):
+    messages = spark.createDataFrame([(1, "x")], "msg_offset long, value string")
+    plan = FD.decode_messages(messages)._jdf.queryExecution().executedPlan().toString()
+    generator = next(line for line in plan.splitlines() if "Generate" in line)
+    assert "lambda" not in generator and "*(" in generator  # a star marks compiled steps
