@@ -93,7 +93,8 @@ def parse_readings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
 
 def rejected_messages(messages: DataFrame, *more: str) -> DataFrame:
     """Invalid records, one per distinct record, with the raw value, the reason and the record's columns in ``more``."""
-    return (decoded_records(messages, ("value",)).where(F.col("reason_code") > 0)
+    rejected = decode(messages, [*RECORD_KEY, "arrival_ts", "value"]).where(F.col("reason_code") > 0)
+    return (distinct_records(rejected.drop("monitor_id", "speed"))
             .select("msg_partition", "msg_offset", "value", R.reason_name("reason_code").alias("reason"), *more))
 
 

@@ -121,3 +121,9 @@ def test_canonical_messages_are_decoded_in_compiled_code(spark):
     plan = FD.decode_messages(messages)._jdf.queryExecution().executedPlan().toString()
     generator = next(line for line in plan.splitlines() if "Generate" in line)
     assert "lambda" not in generator and "*(" in generator  # a star marks compiled steps
+
+
+def test_valid_records_are_dropped_before_rejects_are_compared(spark):
+    messages = spark.createDataFrame([], "msg_partition int, msg_offset long, arrival_ts timestamp, value string")
+    plan = FD.rejected_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.rindex("Filter")
