@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from roadflow.functions import readings as R
 from roadflow.operators import feed as FD
 
 # (value, expected monitor_id, expected speed, expected reason); the first is a usual message,
@@ -127,3 +130,13 @@ def test_valid_records_are_dropped_before_rejects_are_compared(spark):
     messages = spark.createDataFrame([], "msg_partition int, msg_offset long, arrival_ts timestamp, value string")
     plan = FD.rejected_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.index("Aggregate") < plan.rindex("Filter")
+
+
+def test_plain_ids_are_encoded_without_a_json_writer(spark):
+    # made-up readings: a plain one, long speeds, and ids that JSON must escape or that are not plain digits
+    rows = [("0042", 7), ("0042", 999), ("0042", 1234), ('a"b', 57), ("\u0663", 57), ("", 0), ("12\n", 5)]
+    value = R.encode_reading("monitor_id", "speed")
+    got = spark.createDataFrame(rows, "monitor_id string, speed int").select("monitor_id", "speed", value.alias("value")).collect()
+    assert {(r.monitor_id, r.speed): r.value for r in got} == {
+        (m, s): json.dumps({"monitor_id": m, "speed": f"{s:03d}"}, ensure_ascii=False, separators=(",", ":")) for m, s in rows}
+    assert "concat" in str(value)
