@@ -140,3 +140,19 @@ def test_plain_ids_are_encoded_without_a_json_writer(spark):
     assert {(r.monitor_id, r.speed): r.value for r in got} == {
         (m, s): json.dumps({"monitor_id": m, "speed": f"{s:03d}"}, ensure_ascii=False, separators=(",", ":")) for m, s in rows}
     assert "concat" in str(value)
+
+
+def test_plain_texts_are_read_as_the_parser_reads_them(spark):
+    # made-up texts: other order and spacing, numbers, and near misses that only the parser may judge
+    plain = ['{"speed":"057","monitor_id":"0042"}', '{"monitor_id":"0042","speed":57}', '{ "monitor_id" : "0042" , "speed" : " 057 " }',
+             '{"speed":0,"monitor_id":"7"}', '{"speed": 999999999 ,"monitor_id":"0042"}']
+    others = ['{"monitor_id":"0042","speed":057}', '{"monitor_id":"0042","speed":-0}', '{"monitor_id":"0042","speed":"5 7"}',
+              '{"monitor_id":" 0042","speed":"057"}', '{"monitor_id":"0042","speed":5.0}', '{"monitor_id":42,"speed":"057"}',
+              '{"monitor_id":"0042","speed":"057"', '{"speed":"057","speed":"058"}', '{"monitor_id":"0042","speed":"057"}\n', "", None]
+    value = F.col("value")
+    texts = spark.createDataFrame([(t,) for t in plain + others], "value string")
+    assert {r[0] for r in texts.where(R.is_plain(value)).collect()} == set(plain)
+    parsed = texts.select("value", R.decoded_fields(value).alias("f")).select("value", "f.*").collect()
+    valid = [r for r in FD.decode(texts, ["value"]).collect()]
+    key = lambda r: (str(r["value"]), r["reason_code"], *((r["monitor_id"], r["speed"]) if r["reason_code"] == 0 else ()))
+    assert sorted(map(key, valid)) == sorted(map(key, parsed))
